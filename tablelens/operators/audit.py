@@ -178,8 +178,8 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per stored value of each column (NULL a value) and the value's share of all rows."""
     counts = string_counts(df, columns)
     totals = counts.groupBy("data_id").agg(F.sum("n").alias("_total"))
-    return counts.join(F.broadcast(totals), "data_id").select(
-        "col_name", "value", "n", F.try_divide(F.col("n"), F.col("_total")).alias("share"))
+    return counts.join(F.broadcast(totals), "data_id").select(  # one row per listed column
+        "col_name", "value", F.col("n").alias("n_rows"), F.try_divide(F.col("n"), F.col("_total")).alias("share"))
 
 
 def frequency_extremes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
