@@ -86,7 +86,7 @@ def contact_approx_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of the distinct values of every contact column."""
     df = contacts(spark, data_dir)
-    return audit.approx_distinct_counts(df, df.columns, rsd=0.01)
+    return audit.approx_distinct_counts(df, df.columns, rsd=0.01).select("col_name", "approx_distinct")
 
 
 def contact_approx_numeric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
