@@ -28,6 +28,10 @@ from ..session import checkpointed, shuffle_partitions
 # Largest table that is broadcast after its size has been counted.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Largest frame whose running totals are taken with a plain window: every task then
+# holds at most this many rows.  Larger frames use the range-partitioned method.
+IN_TASK_ROW_LIMIT = 1_000_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise leave the join to AQE."""
@@ -144,11 +148,18 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str | C
                    weights: str | Sequence[str], suffix: str = "_before") -> DataFrame:
     """Add ``<weight><suffix>``: the sum of each weight over earlier rows of the same group.
 
-    The frame is range-partitioned on (groups, order) and checkpointed.  Totals of the
-    group in earlier partitions come from a (partition, group) table; the rest is a
-    window over (partition, group), whose size is bounded by one partition.
+    Frames proven smaller than ``IN_TASK_ROW_LIMIT`` (typically tables of distinct
+    values) use a plain window.  Larger ones are range-partitioned on (groups, order)
+    and checkpointed; totals of the group in earlier partitions come from a
+    (partition, group) table and the rest is a window over (partition, group), whose
+    size is bounded by one partition.
     """
     ws = [weights] if isinstance(weights, str) else list(weights)
+    if df.limit(IN_TASK_ROW_LIMIT + 1).count() <= IN_TASK_ROW_LIMIT:
+        # proven small: a plain window holds at most the bound in any one task
+        before = Window.partitionBy(*groups).orderBy(*[col_of(c) for c in order]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"{w}{suffix}") for w in ws])
     keys = [F.col(g).asc_nulls_first() for g in groups] + [col_of(c) for c in order]
     parts = _range_parts(df)
     ranged = checkpointed(
