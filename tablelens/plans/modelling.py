@@ -71,7 +71,8 @@ def train_named_model(spark: SparkSession, data_dir: str, name: str, train: Data
         if expected == classifiers.BAYES:
             model = naive_bayes.fit(labelled, numeric, categorical, CONTACT_TARGET)
         else:
-            model = classifiers.fit(labelled, expected, bool(checked["prep_auto"]), numeric, categorical)
+            model = classifiers.fit(labelled, expected, bool(checked["prep_auto"]), numeric, categorical,
+                                    key=CASE_ID)
         meta = {
             "algorithm": expected, "prep_auto": bool(checked["prep_auto"]), "problems": checked["problems"],
             "case_id": CASE_ID, "target": CONTACT_TARGET, "positive": POSITIVE, "negative": NEGATIVE,
