@@ -31,16 +31,24 @@ def outcome_classes(df: DataFrame, target: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def typed_long(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """(extra..., data_id, col_name, num, text): numbers as doubles (NaN as NULL), strings as stored."""
+def typed_long(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = (), text: bool = True) -> DataFrame:
+    """(extra..., data_id, col_name, is_text, num[, text]) per row and column.
+
+    Numbers become doubles with NaN as NULL; ``text`` is the stored string, or for a
+    number a text form that keeps distinct values distinct.  Pass ``text=False`` when
+    only numbers are needed, to skip building those strings.
+    """
     types = dict(df.dtypes)
     items = []
     for i, c in enumerate(columns):
         is_text = types[c] == "string"
         num = F.lit(None).cast("double") if is_text else nan_to_null(c)
-        text = F.col(c) if is_text else F.when(num == 0, F.lit(0.0)).otherwise(num).cast("string")
-        items.append(F.struct(F.lit(i).cast("bigint").alias("data_id"), F.lit(c).alias("col_name"),
-                              F.lit(is_text).alias("is_text"), num.alias("num"), text.alias("text")))
+        fields = [F.lit(i).cast("bigint").alias("data_id"), F.lit(c).alias("col_name"),
+                  F.lit(is_text).alias("is_text"), num.alias("num")]
+        if text:
+            shown = F.col(c) if is_text else F.when(num == 0, F.lit(0.0)).otherwise(num).cast("string")
+            fields.append(shown.alias("text"))
+        items.append(F.struct(*fields))
     return df.select(*extra, F.explode(F.array(*items)).alias("_i")).select(*extra, "_i.*")
 
 
@@ -57,30 +65,42 @@ def r_squared_screen(df: DataFrame, columns: Sequence[str], target: str, positiv
     """
     labelled = df.where(F.col(target).isin(positive, negative)).withColumn(
         "_label", (F.col(target) == positive).cast("double"))
-    long = typed_long(labelled, columns, extra=["_label"]).where(F.col("text").isNotNull())
-    cells = long.groupBy("data_id", "is_text", "num", "text").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_label").alias("_yes"))
-    # numbers: moments of (value, label) from the cells; covariance form is stable
-    num = long.where(~F.col("is_text")).groupBy("data_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("_nu"),
-        F.covar_samp("num", "_label").alias("_cov"),
-        F.var_samp("num").alias("_vx"),
-        F.var_samp("_label").alias("_vy"),
-    ).select("data_id", "_nu",
-             F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
-                    F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_vx") * F.col("_vy"))).alias("_r2"))
-    # strings: SSB / SST from per-value counts
-    text = cells.where(F.col("is_text"))
-    tot = text.groupBy("data_id").agg(F.sum("_n").alias("_all_n"), F.sum("_yes").alias("_all_yes"))
-    tj = text.join(F.broadcast(tot), "data_id")  # one row per screened column
-    p = F.col("_all_yes") / F.col("_all_n")
-    ssb = tj.groupBy("data_id").agg(
-        F.sum(F.col("_n") * (F.col("_yes") / F.col("_n") - p) ** 2).alias("_ssb"),
-        F.first("_all_n").alias("_all_n"), F.first("_all_yes").alias("_all_yes"))
-    sst = F.col("_all_n") * p * (1 - p)
-    txt = ssb.select("data_id", F.col("_all_n").cast("bigint").alias("_nu"),
-                     F.when(sst > 0, F.try_divide(F.col("_ssb"), sst)).alias("_r2"))
-    both = num.unionByName(txt)
+    types = dict(df.dtypes)
+    numeric = [(i, c) for i, c in enumerate(columns) if types[c] != "string"]
+    strings = [c for c in columns if types[c] == "string"]
+    # numbers: moments of (value, label) in one pass; the covariance form is stable
+    aggs = []
+    for i, c in numeric:
+        v = nan_to_null(c)
+        lab = F.when(v.isNotNull(), F.col("_label"))
+        aggs += [F.count(v).alias(f"_n{i}"), F.covar_samp(v, lab).alias(f"_c{i}"),
+                 F.var_samp(v).alias(f"_vx{i}"), F.var_samp(lab).alias(f"_vy{i}")]
+    wide = labelled.agg(*aggs) if aggs else None
+    num_items = [F.struct(F.lit(i).cast("bigint").alias("data_id"), F.col(f"_n{i}").cast("bigint").alias("_nu"),
+                          F.when((F.col(f"_vx{i}") > 0) & (F.col(f"_vy{i}") > 0),
+                                 F.try_divide(F.col(f"_c{i}") * F.col(f"_c{i}"),
+                                              F.col(f"_vx{i}") * F.col(f"_vy{i}"))).alias("_r2"))
+                 for i, _ in numeric]
+    num = wide.select(F.explode(F.array(*num_items)).alias("_i")).select("_i.*") if numeric else None
+    positions = {c: i for i, c in enumerate(columns)}
+    txt = None
+    if strings:
+        long = typed_long(labelled, strings, extra=["_label"]).where(F.col("text").isNotNull()).withColumn(
+            "data_id", F.element_at(F.array(*[F.lit(positions[c]).cast("bigint") for c in strings]),
+                                    (F.col("data_id") + 1).cast("int")))
+        cells = long.groupBy("data_id", "text").agg(F.count(F.lit(1)).alias("_n"), F.sum("_label").alias("_yes"))
+        # strings: SSB / SST from per-value counts
+        tot = cells.groupBy("data_id").agg(F.sum("_n").alias("_all_n"), F.sum("_yes").alias("_all_yes"))
+        tj = cells.join(F.broadcast(tot), "data_id")  # one row per screened column
+        p = F.col("_all_yes") / F.col("_all_n")
+        ssb = tj.groupBy("data_id").agg(
+            F.sum(F.col("_n") * (F.col("_yes") / F.col("_n") - p) ** 2).alias("_ssb"),
+            F.first("_all_n").alias("_all_n"), F.first("_all_yes").alias("_all_yes"))
+        sst = F.col("_all_n") * p * (1 - p)
+        txt = ssb.select("data_id", F.col("_all_n").cast("bigint").alias("_nu"),
+                         F.when(sst > 0, F.try_divide(F.col("_ssb"), sst)).alias("_r2"))
+    parts = [x for x in (num, txt) if x is not None]
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return names_frame(df, columns).join(both, "data_id", "left").select(
         "col_name",
         F.coalesce("_nu", F.lit(0)).cast("bigint").alias("n_used"),
@@ -104,12 +124,18 @@ def value_chi_square_screen(df: DataFrame, columns: Sequence[str], target: str)
 
 def binned_chi_square_screen(df: DataFrame, columns: Sequence[str], target: str, bins: int = 10) -> DataFrame:
     """Chi-square of each numeric column cut into equal-width bins against the outcome."""
-    long = typed_long(df.withColumn("_y", F.col(target)), columns, extra=["_y"]).where(
-        F.col("num").isNotNull() & F.col("_y").isNotNull())
-    rng = long.groupBy("data_id").agg(F.min("num").alias("_lo"), F.max("num").alias("_hi"))
+    used = df.where(F.col(target).isNotNull())
+    ranges = used.agg(*[F.min(nan_to_null(c)).alias(f"_lo{i}") for i, c in enumerate(columns)],
+                      *[F.max(nan_to_null(c)).alias(f"_hi{i}") for i, c in enumerate(columns)])
+    rng = ranges.select(F.explode(F.array(*[
+        F.struct(F.lit(i).cast("bigint").alias("data_id"), F.col(f"_lo{i}").alias("_lo"), F.col(f"_hi{i}").alias("_hi"))
+        for i in range(len(columns))])).alias("_r")).select("_r.*")
+    long = typed_long(used.withColumn("_y", F.col(target)), columns, extra=["_y"], text=False).where(
+        F.col("num").isNotNull())
     width = F.col("_hi") - F.col("_lo")
     raw = F.floor(F.try_divide(F.lit(float(bins)) * (F.col("num") - F.col("_lo")), width))
     b = F.when(width > 0, F.least(raw, F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
+    # one row per screened column
     cells = long.join(F.broadcast(rng), "data_id").withColumn("_bin", b).groupBy(
         "data_id", "_bin", "_y").agg(F.count(F.lit(1)).alias("n"))
     chi = chi_square_from_cells(cells, ["data_id"], "_bin", "_y")
@@ -166,7 +192,7 @@ def split_logworth(df: DataFrame, columns: Sequence[str], target: str) -> DataFr
     """Best binary cut of each numeric column against the outcome, ranked by chi-square."""
     used = df.where(F.col(target).isNotNull())
     classes = outcome_classes(used, target)
-    long = typed_long(used.withColumn("_y", F.col(target)), columns, extra=["_y"]).where(
+    long = typed_long(used.withColumn("_y", F.col(target)), columns, extra=["_y"], text=False).where(
         F.col("num").isNotNull())
     cells = long.groupBy("data_id", F.col("num").alias("value"), "_y").agg(F.count(F.lit(1)).alias("n"))
     best = best_cuts(cut_scores(cells, ["data_id"], classes), ["data_id"])
@@ -217,7 +243,7 @@ def logworth_tree(df: DataFrame, columns: Sequence[str], target: str, positive:
                                        F.lit(None).cast("double").alias("cut_value"),
                                        F.lit(None).cast("double").alias("chi_square")))
             break
-        long = typed_long(rows, columns, extra=["node_id", "_y"])
+        long = typed_long(rows, columns, extra=["node_id", "_y"], text=False)
         cells = long.groupBy("node_id", "data_id", F.col("num").alias("value"), "_y").agg(
             F.count(F.lit(1)).alias("n"))
         scores = cut_scores(cells, ["node_id", "data_id"], [negative, positive])
