@@ -134,10 +134,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write disjoint, repeatable training and test tables and return each contact's side."""
-    split = publish(train_test_split(spark, data_dir), "contacts_split")
-    publish(split.where(F.col("split") == "train").drop("split"), "contacts_train")
-    publish(split.where(F.col("split") == "test").drop("split"), "contacts_test")
+    """Write disjoint, repeatable training and test tables and return each contact's side.
+
+    One write partitioned by side: ``contacts_split/split=train`` is the training table
+    and ``contacts_split/split=test`` the test table, each with all contact columns.
+    """
+    split = publish(train_test_split(spark, data_dir), "contacts_split", partition_by=["split"])
     return split.select("contact_id", "split")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..models import classifiers, evaluation, naive_bayes, registry, settings
 from ..session import checkpointed
-from ..sources.store import publish, read_published
+from ..sources.store import publish, table_location
 from ..sources.tables import CONTACT_INPUTS, CONTACT_TARGET, read_table
 from . import contact_rows
 
@@ -54,7 +54,8 @@ def model_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Publish the training / test split and return both tables."""
     contact_rows.contact_train_test_split(spark, data_dir)
-    return read_published(spark, "contacts_train"), read_published(spark, "contacts_test")
+    location = table_location(spark, "contacts_split")
+    return spark.read.parquet(f"{location}/split=train"), spark.read.parquet(f"{location}/split=test")
 
 
 def train_named_model(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> dict:

@@ -16,12 +16,20 @@ def table_location(spark: SparkSession, name: str) -> str:
     return workspace(spark, "tables", name)
 
 
-def publish(df: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing the previous version) and return it read back."""
+def publish(df: DataFrame, name: str, partitions: int | None = None,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` (replacing the previous version) and return it read back.
+
+    ``partition_by`` writes one folder per value (``<column>=<value>``), so readers of
+    one value prune the others.
+    """
     spark = df.sparkSession
     path = table_location(spark, name)
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
