@@ -154,3 +154,19 @@ def contact_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "contact_id", "label", *CONTACT_NUMERIC, prepare.log10_plus_one("duration").alias("log_duration"),
         *CONTACT_CATEGORIES)
     return publish(table, "contact_features")
+
+
+def client_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: current contacts, known outcomes, subscriptions, rate and contact span.
+
+    One aggregation with map-side combining, so the placeholder client that holds a
+    large share of the contacts is pre-aggregated in every task before the shuffle.
+    """
+    cur = current_contacts(contacts(spark, data_dir))
+    return cur.groupBy("client_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_contacts"),
+        F.count("y").cast("bigint").alias("n_known"),
+        F.count(F.when(F.col("y") == "yes", 1)).cast("bigint").alias("n_yes"),
+        F.min("contact_ts").alias("first_contact_ts"),
+        F.max("contact_ts").alias("last_contact_ts"),
+    ).withColumn("yes_rate", F.try_divide(F.col("n_yes").cast("double"), F.col("n_known")))
