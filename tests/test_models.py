@@ -82,7 +82,7 @@ def test_naive_bayes_matches_pandas(spark, split):
             if lo is None or hi is None or hi <= lo:
                 b = v.where(v.isna(), 0.0)
             else:
-                b = ((v - lo) * 10 / (hi - lo)).apply(math.floor if False else (lambda x: x)).clip(lower=0)
+                b = ((v - lo) * 10 / (hi - lo))
                 b = b.apply(lambda x: x if pd.isna(x) else min(max(math.floor(x), 0), 9))
             out[c] = b.apply(lambda x: None if pd.isna(x) else str(int(x)))
         for c in categorical:
