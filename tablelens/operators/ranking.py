@@ -40,6 +40,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
+    """Rows in the largest group (one aggregation with map-side combining)."""
+    row = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
 def _range_parts(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(shuffle_partitions(spark), df.rdd.getNumPartitions(), 1)
@@ -104,9 +110,18 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str], order: Sequenc
                             keep_global: bool = False) -> DataFrame:
     """Row number 1.. within each group (NULL is a group), in ``order``.
 
-    Built on :func:`global_positions` over (groups, order): a group's first position
-    comes from a per-group aggregate, so a huge group costs no more than a small one.
+    When an aggregate proves every group smaller than ``IN_TASK_ROW_LIMIT`` a plain
+    window does it.  Otherwise it is built on :func:`global_positions` over (groups,
+    order): a group's first position comes from a per-group aggregate, so a huge group
+    costs no more than a small one.
     """
+    if not keep_global and largest_group(df, groups) <= IN_TASK_ROW_LIMIT:
+        # every group proven small: a plain window, each task holding at most the bound
+        w = Window.partitionBy(*groups).orderBy(*[col_of(c) for c in order])
+        out = df.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*groups)).cast("bigint"))
+        return out
     ranked = global_positions(df, [F.col(g).asc_nulls_first() for g in groups] + list(order), "_pos")
     starts = ranked.groupBy(*groups).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_gsize")
@@ -129,6 +144,15 @@ def next_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str
     The following row is found by an equi-join on global position + 1, a key that
     is unique, so the join has no hot key however large a group is.
     """
+    if largest_group(df, groups) <= IN_TASK_ROW_LIMIT:
+        # every group proven small: one window pass, each task holding at most the bound
+        w = Window.partitionBy(*groups).orderBy(*[col_of(c) for c in order])
+        out = df.select("*", *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in carry])
+        if pos_col:
+            out = out.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*groups)).cast("bigint"))
+        return out
     ranked = positions_within_groups(df, groups, order, pos_col or "_gpos", size_col, keep_global=True)
     nxt = ranked.select(
         (F.col("_pos") - 1).alias("_prev_pos"),

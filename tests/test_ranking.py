@@ -40,7 +40,10 @@ def test_ntile_matches_builtin(spark, skewed, n):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_positions_and_next_within_hot_group(spark, skewed):
+@pytest.mark.parametrize("path", ["window", "range"])
+def test_positions_and_next_within_hot_group(spark, skewed, monkeypatch, path):
+    if path == "range":
+        monkeypatch.setattr(ranking, "IN_TASK_ROW_LIMIT", 0)
     order = [F.col("score").asc(), F.col("id").asc()]
     got = ranking.next_within_groups(skewed.repartition(9), ["grp"], order, carry=["id"], prefix="next_",
                                      pos_col="seq", size_col="size").select("id", "seq", "size", "next_id")
@@ -76,3 +79,15 @@ def test_exact_median_on_range_path(spark, force_range_path):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 10.0, None, float("nan")]], "x double")
     row = exact_medians(df, ["x"]).first()
     assert (row.n_values, row.median) == (4, 2.5)
+
+
+@pytest.mark.parametrize("path", ["window", "range"])
+def test_positions_within_groups_both_paths(spark, skewed, monkeypatch, path):
+    if path == "range":
+        monkeypatch.setattr(ranking, "IN_TASK_ROW_LIMIT", 0)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = ranking.positions_within_groups(skewed.repartition(6), ["grp"], order, pos_col="r", size_col="n")
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = skewed.select("id", "grp", "score", F.row_number().over(w).cast("bigint").alias("r"),
+                         F.count(F.lit(1)).over(Window.partitionBy("grp")).cast("bigint").alias("n"))
+    assert sorted(got.select("id", "grp", "score", "r", "n").collect()) == sorted(want.collect())
