@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import global_positions
@@ -21,18 +21,22 @@ def latest_per_key(df: DataFrame, key: str, arrival: str, prefer_present: str |
     remaining ties go to the smallest row by the other columns in table order, NULLs
     first.  The winner is a total order over rows, so merging batches in any grouping
     gives the same result and re-applying a batch changes nothing.
+
+    A key holds only its few versions, so the window over it is small; one shuffle on
+    the key and one sort pick the winners.
     """
     others = [c for c in df.columns if c not in (key, arrival)]
-    rank_key = [(-F.unix_micros(F.col(arrival))).alias("_arrival")]
+    order = [F.col(arrival).desc()]
     if prefer_present:
-        rank_key.append(F.col(prefer_present).isNull().alias("_absent"))
-    rank_key += [F.col(c).alias(c) for c in others]
-    winner = (
+        order.append(F.col(prefer_present).isNull().asc())
+    order += [F.col(c).asc_nulls_first() for c in others]
+    versions = Window.partitionBy(key).orderBy(*order)
+    return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(F.struct(*rank_key)).alias("_w"), F.max(arrival).alias(arrival))
+        .withColumn("_version", F.row_number().over(versions))
+        .where(F.col("_version") == 1)
+        .drop("_version")
     )
-    return winner.select(*[F.col(c) if c in (key, arrival) else F.col(f"_w.{c}").alias(c) for c in df.columns])
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
