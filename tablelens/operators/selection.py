@@ -31,12 +31,12 @@ def outcome_classes(df: DataFrame, target: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def typed_long(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = (), text: bool = True) -> DataFrame:
+def typed_long(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = (), text: bool | str = True) -> DataFrame:
     """(extra..., data_id, col_name, is_text, num[, text]) per row and column.
 
     Numbers become doubles with NaN as NULL; ``text`` is the stored string, or for a
     number a text form that keeps distinct values distinct.  Pass ``text=False`` when
-    only numbers are needed, to skip building those strings.
+    only numbers are needed, or ``text="strings"`` to keep text for string columns only.
     """
     types = dict(df.dtypes)
     items = []
@@ -45,7 +45,9 @@ def typed_long(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = (),
         num = F.lit(None).cast("double") if is_text else nan_to_null(c)
         fields = [F.lit(i).cast("bigint").alias("data_id"), F.lit(c).alias("col_name"),
                   F.lit(is_text).alias("is_text"), num.alias("num")]
-        if text:
+        if text == "strings":
+            fields.append((F.col(c) if is_text else F.lit(None).cast("string")).alias("text"))
+        elif text:
             shown = F.col(c) if is_text else F.when(num == 0, F.lit(0.0)).otherwise(num).cast("string")
             fields.append(shown.alias("text"))
         items.append(F.struct(*fields))
@@ -111,9 +113,12 @@ def r_squared_screen(df: DataFrame, columns: Sequence[str], target: str, positiv
 
 def value_chi_square_screen(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Chi-square of each column (each stored value a category) against the outcome."""
-    long = typed_long(df.withColumn("_y", F.col(target)), columns, extra=["_y"])
-    cells = long.groupBy("data_id", "text", "_y").agg(F.count(F.lit(1)).alias("n"))
-    chi = chi_square_from_cells(cells, ["data_id"], "text", "_y")
+    long = typed_long(df.withColumn("_y", F.col(target)), columns, extra=["_y"], text="strings")
+    # a category is a stored string or a number; NULL when the row has neither
+    category = F.when(F.col("num").isNotNull() | F.col("text").isNotNull(), F.struct("num", "text"))
+    cells = checkpointed(long.groupBy("data_id", category.alias("category"), "_y").agg(
+        F.count(F.lit(1)).alias("n")))
+    chi = chi_square_from_cells(cells, ["data_id"], "category", "_y")
     return names_frame(df, columns).join(chi, "data_id", "left").select(
         "col_name",
         F.coalesce("n_used", F.lit(0)).cast("bigint").alias("n_used"),
@@ -136,8 +141,8 @@ def binned_chi_square_screen(df: DataFrame, columns: Sequence[str], target: str,
     raw = F.floor(F.try_divide(F.lit(float(bins)) * (F.col("num") - F.col("_lo")), width))
     b = F.when(width > 0, F.least(raw, F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
     # one row per screened column
-    cells = long.join(F.broadcast(rng), "data_id").withColumn("_bin", b).groupBy(
-        "data_id", "_bin", "_y").agg(F.count(F.lit(1)).alias("n"))
+    cells = checkpointed(long.join(F.broadcast(rng), "data_id").withColumn("_bin", b).groupBy(
+        "data_id", "_bin", "_y").agg(F.count(F.lit(1)).alias("n")))
     chi = chi_square_from_cells(cells, ["data_id"], "_bin", "_y")
     return names_frame(df, columns).join(chi, "data_id", "left").select(
         "col_name", F.col("n_row_levels").cast("bigint").alias("n_bins"), "chi_square",
@@ -194,7 +199,8 @@ def split_logworth(df: DataFrame, columns: Sequence[str], target: str) -> DataFr
     classes = outcome_classes(used, target)
     long = typed_long(used.withColumn("_y", F.col(target)), columns, extra=["_y"], text=False).where(
         F.col("num").isNotNull())
-    cells = long.groupBy("data_id", F.col("num").alias("value"), "_y").agg(F.count(F.lit(1)).alias("n"))
+    cells = checkpointed(long.groupBy("data_id", F.col("num").alias("value"), "_y").agg(
+        F.count(F.lit(1)).alias("n")))
     best = best_cuts(cut_scores(cells, ["data_id"], classes), ["data_id"])
     res = names_frame(df, columns).join(best, "data_id", "left")
     rank = F.row_number().over(Window.orderBy(F.col("chi_square").desc_nulls_last(), F.col("col_name")))

@@ -100,3 +100,28 @@ def test_t_test(spark, medium_dir, con):
     t = (mean - 60) / (sd / math.sqrt(n))
     assert r.n == n and close(r.group_mean, mean) and close(r.t_observed, t)
     assert close(r.two_sided_p_value, beta_i((n - 1) / (n - 1 + t * t), (n - 1) / 2, 0.5), rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_significance_report(spark, data_root, folder):
+    from tablelens.sources.tables import CONTACT_INPUTS
+
+    d = os.path.join(data_root, folder)
+    got = {r.col_name: r for r in contact_audit.contact_significance_report(spark, d).collect()}
+    types = dict(spark.read.parquet(os.path.join(d, "bank_contacts.parquet")).dtypes)
+    c2 = duckdb.connect()
+    for c in CONTACT_INPUTS:
+        x = c if types[c] == "string" else f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
+        n, chi, dof = c2.sql(f"""
+          WITH v AS (SELECT {x} x, y FROM read_parquet('{d}/bank_contacts.parquet')),
+          cells AS (SELECT x, y, count(*) o FROM v WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL),
+          r AS (SELECT x, sum(o) rr FROM cells GROUP BY x), cc AS (SELECT y, sum(o) c FROM cells GROUP BY y)
+          SELECT sum(o), sum(o) * (sum(o * o / (rr * c)) - 1), ((SELECT count(*) FROM r) - 1) * ((SELECT count(*) FROM cc) - 1)
+          FROM cells JOIN r USING (x) JOIN cc USING (y)""").fetchall()[0]
+        g = got[c]
+        assert g.n_used == n and g.df == dof
+        if dof == 0:
+            assert g.chi_square is None and g.p_value is None and g.label is None
+        else:
+            assert close(g.chi_square, max(chi, 0.0), rel=1e-9)
+            assert close(g.p_value, gamma_q(dof / 2, max(chi, 0.0) / 2), rel=1e-6)
