@@ -11,7 +11,7 @@ EXAM_COLUMNS = ("student_id bigint, gender string, ethnicity string, parental_le
                 "lunch string, test_preparation_course string, math_score int, reading_score int, "
                 "writing_score int")
 
-# id, education, ethnicity, math, reading, writing
+# made-up exam rows for the test: id, education, ethnicity, math, reading, writing
 EXAM_ROWS = [
     (1, "hs", "group A", 50, 60, 70),
     (2, "hs", "group B", 70, 70, 70),
@@ -87,6 +87,7 @@ def test_anova_per_education(spark, exam_dir):
     assert math.isclose(got["ba"][1], 0.212296, abs_tol=1e-6)
 
 
+# made-up call durations for the test; the last three calls subscribed
 DURATIONS = [0, 10, 10, 10, 10, 10, 20, 20, 20, 20, 20, 450]
 
 
