@@ -244,20 +244,19 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0
                            nan_as_null: bool = False) -> DataFrame:
     """HyperLogLog++ distinct-count estimate per column: (data_id, col_name, approx_distinct).
 
-    The sketch is mergeable, so it is built map-side and only sketches are shuffled;
-    the estimate does not depend on row order or partitioning.
+    Values are unpivoted to a distinct-preserving text form (one NaN, one zero, full
+    timestamp precision) and sketched per column.  One sketch per group keeps the
+    aggregation buffer small enough for generated code, and the sketches are merged
+    map-side, so the estimate does not depend on row order or partitioning.
     """
-    types = dict(df.dtypes)
-    aggs = []
+    fields = {f.name: f for f in df.schema.fields}
+    items = []
     for i, c in enumerate(columns):
-        x = F.col(c)
-        if types[c] in ("double", "float"):
-            # one NaN and one zero, whatever their bit patterns
-            x = (F.when(F.isnan(x), F.lit(None if nan_as_null else float("nan")).cast("double"))
-                 .when(x == 0, F.lit(0.0)).otherwise(x))
-        aggs.append(F.approx_count_distinct(x, rsd).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    items = [F.struct(F.lit(i).cast("bigint").alias("data_id"), F.lit(c).alias("col_name"),
-                      F.col(f"_d{i}").cast("double").alias("approx_distinct"))
-             for i, c in enumerate(columns)]
-    return wide.select(F.explode(F.array(*items)).alias("_i")).select("_i.*")
+        text = _profile_text(fields[c])
+        if nan_as_null and isinstance(fields[c].dataType, (T.DoubleType, T.FloatType)):
+            text = F.when(F.isnan(F.col(c)), F.lit(None).cast("string")).otherwise(text)
+        items.append(F.struct(F.lit(i).cast("bigint").alias("data_id"), text.alias("value")))
+    long = df.select(F.explode(F.array(*items)).alias("_i")).select("_i.*")
+    per = long.groupBy("data_id").agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    return column_list(df.sparkSession, columns).join(per, "data_id", "left").select(
+        "data_id", "col_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import nan_to_null
 from ..operators import audit
 from ..sources.store import publish
 from ..sources.tables import (CONTACT_CATEGORICAL, CONTACT_MISSING_RULES, CONTACT_NUMERIC,
@@ -90,12 +91,16 @@ def contact_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_approx_numeric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric audit with a sketch median and a HyperLogLog distinct count."""
-    from ..operators.quantiles import approx_quantiles
+    """The numeric audit with a sketch median and a HyperLogLog distinct count.
 
+    The sketches are mergeable, so only sketches travel through the shuffle.
+    """
     df = contacts(spark, data_dir)
-    med = approx_quantiles(df, CONTACT_NUMERIC, [0.5], rank_error=0.002).select(
-        "data_id", F.col("approx_value").alias("median_val"))
+    medians = df.agg(*[F.percentile_approx(nan_to_null(c), 0.5, 1000).alias(f"_m{i}")
+                       for i, c in enumerate(CONTACT_NUMERIC)])
+    med = medians.select(F.explode(F.array(*[
+        F.struct(F.lit(i).cast("bigint").alias("data_id"), F.col(f"_m{i}").alias("median_val"))
+        for i in range(len(CONTACT_NUMERIC))])).alias("_i")).select("_i.*")
     uniq = audit.approx_distinct_counts(df, CONTACT_NUMERIC, rsd=0.01, nan_as_null=True).select(
         "data_id", F.col("approx_distinct").cast("bigint").alias("unique_val"))
     report = audit.numeric_audit(df, CONTACT_NUMERIC, CONTACT_TARGET, CONTACT_MISSING_RULES,
