@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from ..sources.tables import read_table
 WORD = re.compile(r"[^\W\d_]+")
 
 # Labelled texts used for fitting, per label, and the longest text (in bytes) among them.
-SAMPLE_PER_LABEL = 3000
+SAMPLE_PER_LABEL = 2000
 SAMPLE_TEXT_BYTES = 50_000
 # Words in fewer sampled texts than this get no weight.
 LEAST_TEXTS = 5
@@ -43,8 +43,27 @@ def features(text: str | None) -> Iterator[str]:
             yield word[:BEGINNING] + "-"
 
 
-def word_counts(text: str | None) -> Counter:
-    return Counter(features(text))
+@dataclass(frozen=True)
+class WordTable:
+    """How often each text uses each feature, as one entry (row, column, count) per pair that occurs."""
+
+    words: list[str]
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Iterable[str | None]) -> WordTable:
+        places: dict[str, int] = {}
+        columns, counts, sizes = [], [], []
+        for text in texts:
+            found = np.array([places.setdefault(word, len(places)) for word in features(text)], np.int32)
+            column, count = np.unique(found, return_counts=True)
+            columns.append(column)
+            counts.append(count.astype(np.int32))
+            sizes.append(len(column))
+        joined = [np.concatenate(parts) if parts else np.zeros(0, np.int32) for parts in (columns, counts)]
+        return cls(list(places), np.repeat(np.arange(len(sizes)), sizes), *joined)
 
 
 def strength(count: int) -> float:
@@ -72,43 +91,42 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def severity_grades(counts: list[Counter], toxic: np.ndarray, grades: int = GRADES) -> np.ndarray:
+def severity_grades(table: WordTable, toxic: np.ndarray, grades: int = GRADES) -> np.ndarray:
     """Grades 0 to ``grades`` - 1 from yes/no labels: 0 for clean texts, the others by equal shares.
 
     Toxic texts are ordered by how often they use telling words, which are ten times as
     common among toxic texts as among clean ones.
     """
-    inside = Counter(word for words, bad in zip(counts, toxic, strict=True) if bad for word in words)
-    outside = Counter(word for words, bad in zip(counts, toxic, strict=True) if not bad for word in words)
-    bad, good = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    telling = {w for w, n in inside.items() if n >= LEAST_TEXTS and n / bad > 10 * (outside[w] + 1) / good}
-    uses = np.array([sum(n for word, n in words.items() if word in telling) for words in counts], float)
-    result = np.zeros(len(counts), int)
+    entry_toxic = toxic[table.rows]
+    inside, outside = (np.bincount(table.columns[entry_toxic == bad], minlength=len(table.words)) for bad in (True, False))
+    shares = inside / max(1, toxic.sum()), (outside + 1) / max(1, (~toxic).sum())
+    telling = (inside >= LEAST_TEXTS) & (shares[0] > 10 * shares[1])
+    uses = np.bincount(table.rows, table.counts * telling[table.columns], minlength=len(toxic))
+    result = np.zeros(len(toxic), int)
     if toxic.any():
         cuts = np.quantile(uses[toxic], np.arange(1, grades - 1) / (grades - 1))
         result[toxic] = 1 + np.searchsorted(cuts, uses[toxic], side="left")
     return result
 
 
-def fit(counts: list[Counter], grades: np.ndarray, steps: int = 300, penalty: float = 1e-3,
+def fit(table: WordTable, grades: np.ndarray, steps: int = 300, penalty: float = 1e-3,
         rate: float = 0.1) -> SeverityModel:
     """Maximum-likelihood weights and thresholds by Adam, with an L1 penalty on the weights.
 
     The penalty leaves most words without any weight, so chance words don't add up in long texts.
-
     Grades that no text has are kept apart by the order of the thresholds.  Without texts or
     with a single grade nothing can be learned: the model then gives all texts severity 0.
     """
     top = int(grades.max(initial=0))
-    texts_with = Counter(word for words in counts for word in words)
-    vocabulary = sorted(word for word, n in texts_with.items() if n >= LEAST_TEXTS)
-    if not vocabulary or len(np.unique(grades)) < 2:
+    frequent = np.flatnonzero(np.bincount(table.columns, minlength=len(table.words)) >= LEAST_TEXTS)
+    if not len(frequent) or len(np.unique(grades)) < 2:
         return SeverityModel({}, (50.0,))
-    place = {word: at for at, word in enumerate(vocabulary)}
-    cells = [(row, place[word], strength(n)) for row, words in enumerate(counts)
-             for word, n in words.items() if word in place]
-    rows, columns = np.array([c[0] for c in cells]), np.array([c[1] for c in cells])
-    values = np.array([c[2] for c in cells])
+    place = np.full(len(table.words), -1)
+    place[frequent] = np.arange(len(frequent))
+    used = place[table.columns] >= 0
+    rows, columns = table.rows[used], place[table.columns[used]]
+    values = 1.0 + np.log(table.counts[used])
+    vocabulary = [table.words[column] for column in frequent]
 
     # Equal weight to clean and toxic texts, whatever their shares in the sample.
     share = np.bincount((grades > 0).astype(int), minlength=2)
@@ -119,15 +137,15 @@ def fit(counts: list[Counter], grades: np.ndarray, steps: int = 300, penalty: fl
     for step in range(1, steps + 1):
         beta, gaps = params[:len(vocabulary)], params[len(vocabulary):]
         thresholds = np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
-        score = np.bincount(rows, values * beta[columns], minlength=len(counts))
+        score = np.bincount(rows, values * beta[columns], minlength=len(grades))
         # P(grade = g) = S(g - 1) - S(g), with S(-1) = 1 and S(top) = 0.
-        over = np.hstack([np.ones((len(counts), 1)), _sigmoid(score[:, None] - thresholds), np.zeros((len(counts), 1))])
-        at = np.arange(len(counts))
+        over = np.hstack([np.ones((len(grades), 1)), _sigmoid(score[:, None] - thresholds), np.zeros((len(grades), 1))])
+        at = np.arange(len(grades))
         chance = np.maximum(over[at, grades] - over[at, grades + 1], 1e-12)
         slope = over * (1 - over)
         by_lower, by_upper = slope[at, grades] / chance, slope[at, grades + 1] / chance
         by_score = weight * (by_lower - by_upper)
-        by_threshold = np.zeros((len(counts), top + 2))
+        by_threshold = np.zeros((len(grades), top + 2))
         by_threshold[at, grades] -= weight * by_lower
         by_threshold[at, grades + 1] += weight * by_upper
         tail = by_threshold[:, 1:-1].sum(0)[::-1].cumsum()[::-1]
@@ -160,12 +178,15 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
     rows = (documents.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).select("doc_id", "text")
             .join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").orderBy("doc_id", "text")
             .select("text", "toxic"))
-    counts, toxic = [], []
-    for row in rows.toLocalIterator():
-        counts.append(word_counts(row.text))
-        toxic.append(row.toxic == 1)
-    toxic = np.array(toxic, bool)
-    return fit(counts, severity_grades(counts, toxic))
+    toxic: list[bool] = []
+
+    def texts() -> Iterator[str]:
+        for row in rows.toLocalIterator():
+            toxic.append(row.toxic == 1)
+            yield row.text
+
+    table = WordTable.of(texts())
+    return fit(table, severity_grades(table, np.array(toxic, bool)))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
