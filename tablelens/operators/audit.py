@@ -101,7 +101,8 @@ def numeric_audit(df: DataFrame, columns: Sequence[str], target: str,
         F.sum(F.col("n") * (F.col("value") - F.col("mean_val")) ** 2).alias("_m2"))
     sd = base.join(m2, "data_id", "left").select(
         "data_id", "mean_val",
-        F.when(F.col("_nv") >= 2, F.sqrt(F.try_divide(F.col("_m2"), F.col("_nv") - 1))).alias("_sd"))
+        # rounding must not give a constant column a deviation
+        F.when((F.col("_nv") >= 2) & (F.col("min_val") == F.col("max_val")), F.lit(0.0)).when(F.col("_nv") >= 2, F.sqrt(F.try_divide(F.col("_m2"), F.col("_nv") - 1))).alias("_sd"))
     z = F.try_divide(F.col("value") - F.col("mean_val"), F.col("_sd"))
     outl = vcounts.join(F.broadcast(sd), "data_id").groupBy("data_id").agg(
         F.coalesce(F.sum(F.when((F.col("_sd") > 0) & (F.abs(z) > 3), F.col("n"))), F.lit(0))

@@ -58,17 +58,15 @@ def contact_csv_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     header = first[0]["line"] if first else ""
     if header.startswith(landed.BOM):
         header = header[1:]
-    out = numbered.orderBy("id").select(
-        F.concat(F.col("id").cast("string"), F.lit(";"), F.col("line")).alias(f"ID;{header}"))
-    write_lines(out, workspace(spark, "exports", "contact_lines_with_ids"))
+    write_numbered(numbered, header, workspace(spark, "exports", "contact_lines_with_ids"))
     return numbered
 
 
-def write_lines(df: DataFrame, path: str) -> None:
-    """Write a one-column frame as text files whose first line is the column name."""
-    (df.write.mode("overwrite").option("header", True).option("sep", "\u0001")
-     .option("quote", "").option("escape", "").option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+def write_numbered(numbered: DataFrame, header: str, path: str) -> None:
+    """Write ``ID;<header>`` and then ``<id>;<line>`` for each numbered line, in id order, byte for byte."""
+    title = numbered.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("id"), F.lit(f"ID;{header}").alias("value"))
+    lines = numbered.select("id", F.concat(F.col("id").cast("string"), F.lit(";"), F.col("line")).alias("value"))
+    title.unionByName(lines).orderBy("id").select("value").write.mode("overwrite").text(path)
 
 
 def contact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,9 @@ def test_confusion_matrix_and_accuracy(spark, tmp_path):
     assert cm == {("yes", "yes"): 1, ("yes", "no"): 1, ("no", "no"): 2, ("no", "yes"): 1}
     acc = modelling.model_accuracy(spark, str(tmp_path)).first()
     assert (acc.model_name, acc.n_cases, acc.n_correct, acc.accuracy) == ("bayes_model", 5, 3, 0.6)
+
+
+def test_constant_column_has_no_z_scores(spark):
+    df = spark.createDataFrame([(0.1, "yes"), (0.1, "no"), (0.1, "no")], "v double, y string")
+    row = audit.numeric_audit(df, ["v"], "y").first()
+    assert (row.z_score_min, row.z_score_max, row.outliers) == (None, None, 0)

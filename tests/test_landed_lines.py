@@ -125,3 +125,21 @@ def test_file_lines_round_trip(spark):
     got = sorted(tuple(r) for r in landed.lines_from_files(files).collect())
     assert got == [("a.csv", 1, "h"), ("a.csv", 2, "x"), ("a.csv", 3, ""), ("a.csv", 4, "y\r"),
                    ("b.csv", 1, "h2"), ("b.csv", 2, "z")]
+
+
+def test_quotes_that_never_close_and_very_long_fields(spark):
+    # made-up lines: the last field lacks its closing quote; one field holds 40,000 doubled quotes
+    unclosed = GOOD[:-1]
+    long_field = GOOD.replace('"technician"', '"' + '""' * 40_000 + '"')
+    rows = landed.classify_lines(spark.createDataFrame(
+        [("f", 1, unclosed), ("f", 2, long_field)], "file_name string, line_no long, line string")).collect()
+    assert [(r.n_fields, r.reason) for r in rows] == [(21, None), (21, None)]
+    assert rows[1].fields[1] == '"' * 40_000
+
+
+def test_numbered_file_keeps_every_byte_under_one_header(spark, tmp_path):
+    lines = ['1;"a"\r', " 2;b ", '3;"c ""d"""', "", "4;\t;"]
+    numbered = spark.createDataFrame([(n + 1, line) for n, line in enumerate(lines)], "id long, line string")
+    landing.write_numbered(numbered.repartition(3), "age;job", str(tmp_path / "out"))
+    data = b"".join(p.read_bytes() for p in sorted((tmp_path / "out").glob("part-*")))
+    assert data.decode() == "ID;age;job\n" + "".join(f"{n + 1};{line}\n" for n, line in enumerate(lines))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.models import naive_bayes, registry
+from tablelens.models.settings import check_settings
 from tablelens.plans import modelling
 
 
@@ -110,3 +111,21 @@ def test_naive_bayes_matches_pandas(spark, split):
         prob = 1 / sum(math.exp(s - best) for s in scores)
         cid = int(te["contact_id"].iloc[i])
         assert got[cid][0] == pick and math.isclose(got[cid][1], prob, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["tree_model", "forest_model"])
+def test_trees_rank_contacts(spark, medium_dir, name):
+    train, test = modelling.split_tables(spark, medium_dir)
+    modelling.train_named_model(spark, medium_dir, name, train)
+    scored = modelling.score_test(spark, name, test).toPandas()
+    chance = scored.probability.where(scored.predicted_value == "yes", 1 - scored.probability)
+    ranks, positive = chance.rank(), scored.actual_value == "yes"
+    n = positive.sum()
+    auc = (ranks[positive].sum() - n * (n + 1) / 2) / (n * (len(scored) - n))
+    assert chance.nunique() > 2 and auc > 0.65
+
+
+def test_settings_ignore_white_space_of_any_kind(spark):
+    rows = [("m\t", "algo_name", " algo_naive_bayes\n"), ("m", "prep_auto\xa0", "prep_auto_on")]
+    checked = check_settings(spark.createDataFrame(rows, "model_name string, setting_name string, setting_value string"))
+    assert [(r.model_name, r.valid) for r in checked.collect()] == [("m", True)]
