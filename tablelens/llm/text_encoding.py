@@ -17,7 +17,11 @@ from tokenizers import Tokenizer
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-# Words remembered per worker (about 150 MB); later words are encoded each time.
+# Letters of western European languages, and a word of them after a space.
+LETTERS = [chr(code) for code in range(0x41, 0x100) if chr(code).isalpha() and chr(code) not in "\xaa\xb5\xba"]
+PLAIN = re.compile(f" [{''.join(LETTERS)}]+")
+
+# Words remembered per worker (about 120 MB); later words are encoded each time.
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 64
 
@@ -31,9 +35,25 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # How the tokenizer hands a single letter to its model, and what it makes of a space before it.
+        self.letters = {ord(letter): self._prepared(letter) for letter in LETTERS}
+        self.space = self._prepared(" a").removesuffix(self._prepared("a"))
+
+    def _prepared(self, word: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        word = normalizer.normalize_str(word) if normalizer else word
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if word[-1] in ".,;" and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1]]  # punctuation never joins the letter before it
+        elif word[0] == "\n" and word[1:2].isalnum():
+            ids = self["\n"] + self[word[1:]]  # nor does a line break join the letter after it
+        elif PLAIN.fullmatch(word):  # letters are prepared one by one, so the model can be asked directly
+            pieces = self.tokenizer.model.tokenize(self.space + word[1:].translate(self.letters))
+            ids = array("I", [piece.id for piece in pieces]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
