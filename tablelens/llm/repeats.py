@@ -11,6 +11,8 @@ strings are found through sorted suffixes, in steps that each keep one task smal
    document in suffix order with a common prefix of 50 bytes is then the longest previous
    factor's source, and the first suffix of a tie is the earliest copy, which stays.
 
+Exact copies of earlier documents go as a whole and take no part in these steps.
+
 Documents are dealt into blocks of a few megabytes.  Each block sends an anchor or a passage once,
 however many of its documents have it, so a passage that is everywhere makes one row per block.
 """
@@ -38,7 +40,9 @@ COMMON_BLOCKS = 2000
 LAST_ID = (1 << 63) - 1
 
 PASSAGES = "place long, block int, number int, passage binary, first_doc long, last_doc long"
+# What a block is told: number -2 names a copy's document, -1 a shared anchor, others are passages.
 FINDINGS = "block int, number int, begin int, end int, value long"
+COPY, SHARED = -2, -1
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -74,15 +78,20 @@ class Block:
     begins: np.ndarray  # first window of each run
     stops: np.ndarray  # end of its last window's start positions
     docs: np.ndarray  # row of the run's document
+    copied: np.ndarray  # bytes of each exact copy, whose text is left out; 0 for other documents
 
 
-def read_block(table: pa.Table) -> Block:
+def read_block(table: pa.Table, findings: pa.Table) -> Block:
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    copies = findings["value"].to_numpy()[findings["number"].to_numpy() == COPY]
+    is_copy = np.isin(table["doc_id"].to_numpy(), copies)
     texts = [text.encode() for text in table["text"].to_pylist()]
+    copied = np.array([len(text) for text in texts], np.int64) * is_copy
+    texts = [b"" if copy else text for text, copy in zip(texts, is_copy.tolist(), strict=True)]
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
     none = np.zeros(0, np.int64)
-    block = Block(table["doc_id"].to_numpy(), data, ends, none.astype(np.uint64), none, none, none)
+    block = Block(table["doc_id"].to_numpy(), data, ends, none.astype(np.uint64), none, none, none, copied)
     if len(data) < LENGTH:
         return block
     least = sliding_minimum(mix(window_hashes(data, ANCHOR)), LENGTH - ANCHOR + 1)
@@ -121,15 +130,16 @@ def passages(block: Block, shared: np.ndarray, common: np.ndarray) -> tuple[dict
     return numbers, found
 
 
-def block_anchors(table: pa.Table) -> pa.Table:
+def block_anchors(texts: pa.Table, findings: pa.Table) -> pa.Table:
     """Each anchor of the block once, and whether two of its documents have it."""
-    block = read_block(table)
+    block = read_block(texts, findings)
     order = np.lexsort((block.docs, block.anchors))
     anchors, docs = block.anchors[order], block.docs[order]
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else order
     last = np.concatenate([first[1:], [len(anchors)]])[:len(first)] - 1
-    return pa.table({"anchor": anchors[first].view(np.int64), "block": pa.array(np.full(len(first), table["block"][0].as_py()), pa.int32()),
-                     "several": docs[first] != docs[last]})
+    own = texts["block"][0].as_py() if len(texts) else 0
+    return pa.table({"anchor": anchors[first].view(np.int64),
+                     "block": pa.array(np.full(len(first), own), pa.int32()), "several": docs[first] != docs[last]})
 
 
 def shared_anchors(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +155,7 @@ def shared_anchors(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     count = np.diff(np.concatenate([first, [len(order)]]))
     kept = np.repeat((count > 1) | np.logical_or.reduceat(several[order], first), count)
     rows, common = order[kept], (np.repeat(count, count) > COMMON_BLOCKS)[kept]
-    yield _findings(blocks[rows], np.full(len(rows), -1), common, np.zeros(len(rows)), anchors[rows])
+    yield _findings(blocks[rows], np.full(len(rows), SHARED), common, np.zeros(len(rows)), anchors[rows])
 
 
 def _findings(*columns: np.ndarray) -> pa.RecordBatch:
@@ -156,13 +166,13 @@ def _findings(*columns: np.ndarray) -> pa.RecordBatch:
 
 def _shared(findings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     anchors = findings["value"].to_numpy().view(np.uint64)
-    is_anchor = findings["number"].to_numpy() < 0
+    is_anchor = findings["number"].to_numpy() == SHARED
     return anchors[is_anchor], anchors[is_anchor & (findings["begin"].to_numpy() > 0)]
 
 
 def block_passages(texts: pa.Table, findings: pa.Table) -> pa.Table:
     """The block's distinct passages at shared anchors, with its first and last document of each."""
-    block = read_block(texts)
+    block = read_block(texts, findings)
     numbers, found = passages(block, *_shared(findings))
     first, last = np.full(len(numbers), len(block.ends)), np.full(len(numbers), -1)
     if found:
@@ -226,7 +236,7 @@ def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def cut_block(texts: pa.Table, findings: pa.Table) -> pa.Table:
     """The block's documents without the bytes that earlier documents have."""
-    block = read_block(texts)
+    block = read_block(texts, findings)
     _, found = passages(block, *_shared(findings))
     copies = findings.filter(pc.greater_equal(findings["number"], 0)).sort_by("number")
     depth = np.zeros(len(block.data) + 1, np.int32)
@@ -247,9 +257,9 @@ def cut_block(texts: pa.Table, findings: pa.Table) -> pa.Table:
         removed.append(int(cut.sum()))
         spans.append(int(np.count_nonzero(cut[1:] & ~cut[:-1]) + (end > begin and cut[0])))
         kept.append(block.data[begin:end][~cut].tobytes())
-    sizes = np.diff(np.concatenate([[0], block.ends]))
-    return pa.table({"doc_id": block.doc_ids, "n_bytes": sizes, "n_removed": pa.array(removed, pa.int64()),
-                     "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+    sizes = np.diff(np.concatenate([[0], block.ends])) + block.copied
+    return pa.table({"doc_id": block.doc_ids, "n_bytes": sizes, "n_removed": np.array(removed, np.int64) + block.copied,
+                     "n_spans": np.array(spans, np.int64) + (block.copied > 0), "kept": pa.array(kept, pa.binary())})
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -265,8 +275,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     by_block = dealt.groupBy("block")
 
-    anchors = by_block.applyInArrow(block_anchors, "anchor long, block int, several boolean")
-    shared = anchors.repartition("anchor").mapInArrow(shared_anchors, FINDINGS)
+    digests = dealt.where(F.octet_length("text") >= LENGTH).select(
+        "doc_id", F.col("block").alias("home"), F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    none = F.lit(0).cast("int")
+    repeated = digests.join(firsts, "digest").where("doc_id > first").select(
+        F.col("home").alias("block"), F.lit(COPY).alias("number"), none.alias("begin"), none.alias("end"), F.col("doc_id").alias("value"))
+
+    anchors = by_block.cogroup(repeated.groupBy("block")).applyInArrow(
+        block_anchors, "anchor long, block int, several boolean")
+    shared = repeated.unionByName(anchors.repartition("anchor").mapInArrow(shared_anchors, FINDINGS))
     found = by_block.cogroup(shared.groupBy("block")).applyInArrow(block_passages, PASSAGES)
     copies = found.repartition("place").mapInArrow(earlier_copies, FINDINGS)
     cut = by_block.cogroup(shared.unionByName(copies).groupBy("block")).applyInArrow(
