@@ -44,14 +44,6 @@ def load_meta(spark: SparkSession, name: str) -> dict:
         raise KeyError(f"no saved model named {model_key(name)!r}") from e
 
 
-def exists(spark: SparkSession, name: str) -> bool:
-    try:
-        load_meta(spark, name)
-        return True
-    except KeyError:
-        return False
-
-
 class SavedModel:
     """A model loaded once by name; :meth:`score` can be called for every batch."""
 

@@ -67,13 +67,13 @@ def exam_math_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exam_math_rank_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students numbered within each education level by math score, best first."""
+    """Students numbered within each education level by math score, best first, in that order."""
     df = exams(spark, data_dir).select("student_id", "gender", "ethnicity", EDUCATION, "math_score")
     out = ranking.positions_within_groups(
         df, [EDUCATION], [F.col("math_score").desc_nulls_last(), F.col("student_id").asc_nulls_first()],
         pos_col="score_rank")
     return out.select("student_id", "gender", "ethnicity", EDUCATION, "math_score",
-                      F.col("score_rank").cast("int").alias("score_rank"))
+                      F.col("score_rank").cast("int").alias("score_rank")).orderBy(EDUCATION, "score_rank")
 
 
 def _score_levels(df: DataFrame, score: str) -> DataFrame:

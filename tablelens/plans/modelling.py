@@ -43,10 +43,20 @@ def model_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes a contact classifier is trained on: the twenty inputs and the target."""
-    schema = read_table(spark, data_dir, "bank_contacts").schema
-    types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    rows = [(c.lower(), "CATEGORICAL" if types[c] == "string" else "NUMERICAL", "ACTIVE",
-             "YES" if c == CONTACT_TARGET else "NO") for c in CONTACT_INPUTS + [CONTACT_TARGET]]
+    numeric, _ = feature_columns(read_table(spark, data_dir, "bank_contacts").schema)
+    return _attributes(spark, CONTACT_INPUTS, numeric, CONTACT_TARGET)
+
+
+def saved_model_attributes(spark: SparkSession, model_name: str) -> DataFrame:
+    """The attributes that the saved model ``model_name`` was trained on; KeyError if it was never saved."""
+    meta = registry.load_meta(spark, model_name)
+    inputs = [name for name, _ in meta["training_schema"] if name in meta["numeric"] + meta["categorical"]]
+    return _attributes(spark, inputs, meta["numeric"], meta["target"])
+
+
+def _attributes(spark: SparkSession, inputs: list[str], numeric: list[str], target: str) -> DataFrame:
+    rows = [(c.lower(), "NUMERICAL" if c in numeric else "CATEGORICAL", "ACTIVE", "YES" if c == target else "NO")
+            for c in [*inputs, target]]
     return spark.createDataFrame(rows, "attribute_name string, attribute_type string, usage_type string, "
                                        "target string")
 
@@ -58,12 +68,19 @@ def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return spark.read.parquet(f"{location}/split=train"), spark.read.parquet(f"{location}/split=test")
 
 
-def train_named_model(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> dict:
-    """Fit model ``name`` with its settings on ``train`` and save it under that name."""
+def usable_settings(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """The settings of model ``name``; an error unless they choose the algorithm it is meant to be."""
     expected = MODELS[registry.model_key(name)]
     checked = settings.resolve(model_settings(spark, data_dir), name)
     if checked["algorithm"] != expected:
         raise ValueError(f"model {name!r} is set to {checked['algorithm']!r}, not {expected!r}")
+    return checked
+
+
+def train_named_model(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> dict:
+    """Fit model ``name`` with its settings on ``train`` and save it under that name."""
+    checked = usable_settings(spark, data_dir, name)
+    expected = checked["algorithm"]
     numeric, categorical = feature_columns(train.schema)
     labelled = train.where(F.col(CONTACT_TARGET).isin(POSITIVE, NEGATIVE)).withColumn(
         "label", (F.col(CONTACT_TARGET) == POSITIVE).cast("double"))
@@ -124,8 +141,18 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(spark, data_dir, "forest_model")
 
 
+def create_scoring_view(contacts: DataFrame, model_name: str, view_name: str) -> DataFrame:
+    """Name a view that scores ``contacts`` with the saved model ``model_name`` whenever it is queried."""
+    scored = registry.SavedModel(contacts.sparkSession, model_name).score(contacts, keep=[CASE_ID])
+    scored.createOrReplaceTempView(view_name)
+    return contacts.sparkSession.table(view_name)
+
+
 def score_pending(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    """Score current contacts whose outcome is pending with the saved model ``model_name``."""
+    """Score current contacts whose outcome is pending with the saved model ``model_name``.
+
+    A model that was never saved is a KeyError.
+    """
     model = registry.SavedModel(spark, model_name)
     pending = contact_rows.current_contacts(contact_rows.contacts(spark, data_dir)).where(
         F.col(CONTACT_TARGET).isNull())
@@ -134,12 +161,11 @@ def score_pending(spark: SparkSession, data_dir: str, model_name: str) -> DataFr
     return publish(out, f"pending_scores_{model.name}")
 
 
-def score_pending_contacts(spark: SparkSession, data_dir: str, model_name: str = "glm_model") -> DataFrame:
-    """Score pending contacts with a saved model, training it first if it was never saved."""
-    if not registry.exists(spark, model_name):
-        train, _ = split_tables(spark, data_dir)
-        train_named_model(spark, data_dir, model_name, train)
-    return score_pending(spark, data_dir, model_name)
+def score_pending_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train glm_model on the contacts of ``data_dir`` and score those whose outcome is pending."""
+    train, _ = split_tables(spark, data_dir)
+    train_named_model(spark, data_dir, "glm_model", train)
+    return score_pending(spark, data_dir, "glm_model")
 
 
 def scored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +196,8 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all five classifiers on one split and compare accuracy on the same test contacts."""
+    checked = {name: usable_settings(spark, data_dir, name)["algorithm"] for name in MODELS}
     train, test = split_tables(spark, data_dir)
-    checked = {r["model_name"]: r["algorithm"] for r in settings.check_settings(
-        model_settings(spark, data_dir)).collect()}
     n_test = test.count()
     majority = test.groupBy(CONTACT_TARGET).count().agg(F.max("count")).first()[0] or 0
     matrices = []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelens.models import naive_bayes, registry
 from tablelens.models.settings import check_settings
-from tablelens.plans import modelling
+from tablelens.plans import contact_rows, modelling
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +129,32 @@ def test_settings_ignore_white_space_of_any_kind(spark):
     rows = [("m\t", "algo_name", " algo_naive_bayes\n"), ("m", "prep_auto\xa0", "prep_auto_on")]
     checked = check_settings(spark.createDataFrame(rows, "model_name string, setting_name string, setting_value string"))
     assert [(r.model_name, r.valid) for r in checked.collect()] == [("m", True)]
+
+
+def test_attributes_and_view_of_a_saved_model(spark, small_dir, split):
+    train, test = split
+    modelling.train_named_model(spark, small_dir, "glm_model", train)
+    attributes = modelling.saved_model_attributes(spark, " GLM_Model").collect()
+    assert len(attributes) == 21
+    assert [r.attribute_name for r in attributes if r.target == "YES"] == ["y"]
+    assert {r.attribute_name: r.attribute_type for r in attributes}["job"] == "CATEGORICAL"
+    assert sorted(attributes) == sorted(modelling.model_attributes(spark, small_dir).collect())
+
+    modelling.create_scoring_view(test, "GLM_MODEL", "glm_scores")
+    seen = {(r.contact_id, r.predicted_value) for r in spark.sql("select * from glm_scores").collect()}
+    assert seen == {(r.contact_id, r.predicted_value) for r in modelling.score_test(spark, "glm_model", test).collect()}
+
+
+def test_pending_contacts_need_a_saved_model(spark, small_dir):
+    for use in (lambda: modelling.saved_model_attributes(spark, "never_saved"),
+                lambda: modelling.score_pending(spark, small_dir, "never_saved")):
+        with pytest.raises(KeyError):
+            use()
+
+
+def test_pending_contacts_are_all_scored(spark, small_dir):
+    scored = modelling.score_pending_contacts(spark, small_dir).collect()
+    pending = contact_rows.current_contacts(contact_rows.contacts(spark, small_dir)).where("y is null")
+    assert sorted(r.contact_id for r in scored) == sorted(r.contact_id for r in pending.collect())
+    assert all(r.model_name == "glm_model" and r.predicted_value in ("yes", "no") and 0.5 <= r.probability <= 1
+               for r in scored)
