@@ -81,7 +81,16 @@ class Block:
     copied: np.ndarray  # bytes of each exact copy, whose text is left out; 0 for other documents
 
 
-def read_block(table: pa.Table, findings: pa.Table) -> Block:
+def anchor_bits(size: int) -> int:
+    """Bits of an anchor that tell the anchors of ``size`` bytes of text apart.
+
+    About one anchor in 200 then looks shared and isn't, at any size; its passages are compared
+    like all others, so that costs a little work and changes no result.
+    """
+    return min(64, size.bit_length() + 4)
+
+
+def read_block(table: pa.Table, findings: pa.Table, bits: int) -> Block:
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     copies = findings["value"].to_numpy()[findings["number"].to_numpy() == COPY]
     is_copy = np.isin(table["doc_id"].to_numpy(), copies)
@@ -94,7 +103,7 @@ def read_block(table: pa.Table, findings: pa.Table) -> Block:
     block = Block(table["doc_id"].to_numpy(), data, ends, none.astype(np.uint64), none, none, none, copied)
     if len(data) < LENGTH:
         return block
-    least = sliding_minimum(mix(window_hashes(data, ANCHOR)), LENGTH - ANCHOR + 1)
+    least = sliding_minimum(mix(window_hashes(data, ANCHOR)), LENGTH - ANCHOR + 1) & np.uint64((1 << bits) - 1)
     inside = np.ones(len(least), bool)
     for end in ends[:-1]:  # windows across two documents
         inside[max(0, end - LENGTH + 1):end] = False
@@ -130,9 +139,9 @@ def passages(block: Block, shared: np.ndarray, common: np.ndarray) -> tuple[dict
     return numbers, found
 
 
-def block_anchors(texts: pa.Table, findings: pa.Table) -> pa.Table:
+def block_anchors(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
     """Each anchor of the block once, and whether two of its documents have it."""
-    block = read_block(texts, findings)
+    block = read_block(texts, findings, bits)
     order = np.lexsort((block.docs, block.anchors))
     anchors, docs = block.anchors[order], block.docs[order]
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else order
@@ -170,9 +179,9 @@ def _shared(findings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return anchors[is_anchor], anchors[is_anchor & (findings["begin"].to_numpy() > 0)]
 
 
-def block_passages(texts: pa.Table, findings: pa.Table) -> pa.Table:
+def block_passages(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
     """The block's distinct passages at shared anchors, with its first and last document of each."""
-    block = read_block(texts, findings)
+    block = read_block(texts, findings, bits)
     numbers, found = passages(block, *_shared(findings))
     first, last = np.full(len(numbers), len(block.ends)), np.full(len(numbers), -1)
     if found:
@@ -234,9 +243,9 @@ def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     stops[run] - offsets[code][row], earliest[begins[run]])
 
 
-def cut_block(texts: pa.Table, findings: pa.Table) -> pa.Table:
+def cut_block(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
     """The block's documents without the bytes that earlier documents have."""
-    block = read_block(texts, findings)
+    block = read_block(texts, findings, bits)
     _, found = passages(block, *_shared(findings))
     copies = findings.filter(pc.greater_equal(findings["number"], 0)).sort_by("number")
     depth = np.zeros(len(block.data) + 1, np.int32)
@@ -270,25 +279,26 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     null doc_id counts as the largest.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    blocks, bits = size // BLOCK_BYTES + 1, anchor_bits(size)
     texts = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     by_block = dealt.groupBy("block")
 
     digests = dealt.where(F.octet_length("text") >= LENGTH).select(
-        "doc_id", F.col("block").alias("home"), F.sha2("text", 256).alias("digest"))
+        "doc_id", F.col("block").alias("home"), F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     none = F.lit(0).cast("int")
     repeated = digests.join(firsts, "digest").where("doc_id > first").select(
         F.col("home").alias("block"), F.lit(COPY).alias("number"), none.alias("begin"), none.alias("end"), F.col("doc_id").alias("value"))
 
     anchors = by_block.cogroup(repeated.groupBy("block")).applyInArrow(
-        block_anchors, "anchor long, block int, several boolean")
+        lambda texts, found: block_anchors(texts, found, bits), "anchor long, block int, several boolean")
     shared = repeated.unionByName(anchors.repartition("anchor").mapInArrow(shared_anchors, FINDINGS))
-    found = by_block.cogroup(shared.groupBy("block")).applyInArrow(block_passages, PASSAGES)
+    found = by_block.cogroup(shared.groupBy("block")).applyInArrow(
+        lambda texts, found: block_passages(texts, found, bits), PASSAGES)
     copies = found.repartition("place").mapInArrow(earlier_copies, FINDINGS)
     cut = by_block.cogroup(shared.unionByName(copies).groupBy("block")).applyInArrow(
-        cut_block, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        lambda texts, found: cut_block(texts, found, bits), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 
 
