@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from ..functions.columns import UNKNOWN, nan_to_null
 from ..session import checkpointed
 from .quantiles import medians_from_counts
-from .ranking import bounded_broadcast
 from .stattests import chi_square_from_cells, significance_label
 
 NUMERIC_AUDIT_SCHEMA = T.StructType([

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import nan_to_null, null_safe_on
-from .ranking import bounded_broadcast, running_totals
+from ..functions.columns import nan_to_null
+from .ranking import running_totals
 
 
 def long_numeric(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -35,31 +35,20 @@ def medians_from_counts(counts: DataFrame, groups: Sequence[str], value: str = "
                         weight: str = "n") -> DataFrame:
     """Exact median per group from (groups, value, weight) rows; the middle pair is averaged.
 
-    Returns (groups..., ``n_values``, ``median``); groups with no non-NULL value get NULL.
+    Returns (groups..., ``n_values``, ``median``); groups with no non-NULL value have no row.
     """
     present = counts.where(F.col(value).isNotNull() & (F.col(weight) > 0))
-    totals = present.groupBy(*groups).agg(F.sum(weight).cast("bigint").alias("n_values"))
-    totals_b = bounded_broadcast(totals)
-    ranked = running_totals(present, groups, [F.col(value).asc()], weight).withColumnRenamed(
-        f"{weight}_before", "_before")
-    joined = ranked.alias("a").join(totals_b.alias("t"), null_safe_on(ranked, totals_b, groups))
-    joined = joined.select("a.*", "t.n_values")
+    ranked = running_totals(present, groups, [F.col(value).asc()], weight, total="_total").withColumnsRenamed(
+        {f"{weight}_before": "_before", f"{weight}_total": "n_values"})
     k1 = F.floor((F.col("n_values") + 1) / 2)
     k2 = F.floor(F.col("n_values") / 2) + 1
 
     def covers(k):
         return (F.col("_before") < k) & (k <= F.col("_before") + F.col(weight))
 
-    middle = joined.where(covers(k1) | covers(k2)).groupBy(*groups).agg(
-        F.max(F.when(covers(k1), F.col(value))).alias("_v1"),
-        F.max(F.when(covers(k2), F.col(value))).alias("_v2"),
-    )
-    out = totals.alias("t").join(middle.alias("m"), null_safe_on(totals, middle, groups), "left")
-    return out.select(
-        *[F.col(f"t.{g}").alias(g) for g in groups],
-        F.col("t.n_values"),
-        ((F.col("m._v1") + F.col("m._v2")) / 2.0).alias("median"),
-    )
+    first, second = (F.max(F.when(covers(k), F.col(value))) for k in (k1, k2))
+    return ranked.where(covers(k1) | covers(k2)).groupBy(*groups).agg(
+        F.max("n_values").cast("bigint").alias("n_values"), ((first + second) / 2.0).alias("median"))
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,15 +4,15 @@ Spark's window functions put a whole window partition in one task, and a window
 with no ``partitionBy`` puts the whole table in one task.  The operators here keep
 every step parallel whatever the group sizes:
 
-1. Range-partition on the order keys and sort within partitions.  A group that
-   holds a third of the table still spreads over many partitions, because the
+1. Range-partition on the groups and order keys and sort within partitions.  A group
+   that holds a third of the table still spreads over many partitions, because the
    range boundaries are taken inside it.
 2. Checkpoint that frame to the shared checkpoint folder.  Range boundaries are
    sampled; the checkpoint fixes them so that every later branch sees the same
    partitions, and it cuts the lineage so a lost executor does not re-sample.
-3. Count each partition (a table with one row per partition, or per partition and
-   group), turn the counts into offsets, and broadcast them back.  That table is
-   bounded by partitions + groups, never by rows.
+3. Take plain windows inside (partition, group).  Only the first and the last group of
+   a partition can reach into others, so what they carry over is a table of at most two
+   rows per partition, which is broadcast whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -21,34 +21,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from ..functions.columns import col_of, null_safe_on
+from ..functions.columns import col_of
 from ..session import checkpointed, shuffle_partitions
 
-# Largest table that is broadcast after its size has been counted.
-BROADCAST_ROW_LIMIT = 200_000
 
-# Largest frame whose running totals are taken with a plain window: every task then
-# holds at most this many rows.  Larger frames use the range-partitioned method.
-IN_TASK_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the join to AQE."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
-    """Rows in the largest group (one aggregation with map-side combining)."""
-    row = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def _range_parts(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(shuffle_partitions(spark), df.rdd.getNumPartitions(), 1)
+def _in_order(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """``df`` sorted by ``keys`` over range partitions: ``_pid`` numbers these, ``_mid`` orders the rows."""
+    return checkpointed(
+        df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
 
 
 def global_positions(df: DataFrame, order: Sequence[str | Column], pos_col: str = "_pos",
@@ -58,14 +44,7 @@ def global_positions(df: DataFrame, order: Sequence[str | Column], pos_col: str
     Rows tied on every order key get consecutive positions in an unspecified order.
     With ``total_col`` the row count N is added as well.
     """
-    order_cols = [col_of(c) for c in order]
-    parts = _range_parts(df)
-    ranged = checkpointed(
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    ranged = _in_order(df, [col_of(c) for c in order])
     per_part = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,109 +84,75 @@ def global_ntile(df: DataFrame, order: Sequence[str | Column], k: int, out_col:
     )
 
 
-def positions_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
-                            pos_col: str = "_gpos", size_col: str | None = None,
-                            keep_global: bool = False) -> DataFrame:
-    """Row number 1.. within each group (NULL is a group), in ``order``.
-
-    When an aggregate proves every group smaller than ``IN_TASK_ROW_LIMIT`` a plain
-    window does it.  Otherwise it is built on :func:`global_positions` over (groups,
-    order): a group's first position comes from a per-group aggregate, so a huge group
-    costs no more than a small one.
+def _along_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
+                  weights: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """``df`` with what each row's group holds around it, NULL being a group.
+
+    Per weight w, ``_before_<w>`` sums the earlier rows of the group and ``_all_<w>`` all of them;
+    ``_next`` is a struct of the ``carry`` columns of the following row, NULL on the last.
     """
-    if not keep_global and largest_group(df, groups) <= IN_TASK_ROW_LIMIT:
-        # every group proven small: a plain window, each task holding at most the bound
-        w = Window.partitionBy(*groups).orderBy(*[col_of(c) for c in order])
-        out = df.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*groups)).cast("bigint"))
-        return out
-    ranked = global_positions(df, [F.col(g).asc_nulls_first() for g in groups] + list(order), "_pos")
-    starts = ranked.groupBy(*groups).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_gsize")
-    )
-    starts = bounded_broadcast(starts)
-    joined = ranked.alias("r").join(starts.alias("s"), null_safe_on(ranked, starts, groups))
-    joined = joined.select("r.*", "s._start", "s._gsize")
-    out = joined.withColumn(pos_col, (F.col("_pos") - F.col("_start") + 1).cast("bigint"))
-    if size_col:
-        out = out.withColumn(size_col, F.col("_gsize").cast("bigint"))
-    out = out.drop("_start", "_gsize")
-    return out if keep_global else out.drop("_pos")
+    rows = _in_order(df, [F.col(g).asc_nulls_first() for g in groups] + [col_of(c) for c in order])
+    held = F.struct(F.lit(True).alias("_row"), *carry)
+
+    def total(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    parts = rows.groupBy("_pid", *groups).agg(*[F.sum(w).alias(w) for w in weights], F.min_by(held, "_mid").alias("_first"))
+    across = Window.partitionBy(*groups)
+    earlier = across.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # Groups that reach over a partition's edge: at most two per partition.
+    reaching = parts.select(
+        F.col("_pid").alias("_at"), *[F.col(g).alias(f"_of_{g}") for g in groups],
+        *[total(w, earlier).alias(f"_earlier_{w}") for w in weights],
+        *[total(w, across).alias(f"_whole_{w}") for w in weights],
+        F.lead("_first").over(across.orderBy("_pid")).alias("_later"),
+        F.count(F.lit(1)).over(across).alias("_parts")).where("_parts > 1")
+
+    inside = Window.partitionBy("_pid", *groups)
+    before = inside.orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.select(
+        "*", *[total(w, before).alias(f"_before_{w}") for w in weights],
+        *[total(w, inside).alias(f"_all_{w}") for w in weights],
+        F.lead(held).over(inside.orderBy("_mid")).alias("_next"))
+    same = F.col("_pid") == F.col("_at")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return local.join(F.broadcast(reaching), same, "left").select(
+        *df.columns,
+        *[(F.col(f"_before_{w}") + F.coalesce(f"_earlier_{w}", F.lit(0))).alias(f"_before_{w}") for w in weights],
+        *[F.coalesce(f"_whole_{w}", f"_all_{w}").alias(f"_all_{w}") for w in weights],
+        F.coalesce("_next", "_later").alias("_next"))
+
+
+def positions_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
+                            pos_col: str = "_gpos", size_col: str | None = None) -> DataFrame:
+    """Row number 1.. within each group (NULL is a group), in ``order``; ``size_col`` counts its rows."""
+    return next_within_groups(df, groups, order, [], pos_col=pos_col, size_col=size_col)
 
 
 def next_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
                        carry: Sequence[str], prefix: str = "next_",
                        pos_col: str | None = None, size_col: str | None = None) -> DataFrame:
-    """For each row, the ``carry`` columns of the following row of its group (NULL on the last).
-
-    The following row is found by an equi-join on global position + 1, a key that
-    is unique, so the join has no hot key however large a group is.
-    """
-    if largest_group(df, groups) <= IN_TASK_ROW_LIMIT:
-        # every group proven small: one window pass, each task holding at most the bound
-        w = Window.partitionBy(*groups).orderBy(*[col_of(c) for c in order])
-        out = df.select("*", *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in carry])
-        if pos_col:
-            out = out.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*groups)).cast("bigint"))
-        return out
-    ranked = positions_within_groups(df, groups, order, pos_col or "_gpos", size_col, keep_global=True)
-    nxt = ranked.select(
-        (F.col("_pos") - 1).alias("_prev_pos"),
-        *[F.col(g).alias(f"_ng_{g}") for g in groups],
-        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
-    )
-    cond = ranked["_pos"] == nxt["_prev_pos"]
-    for g in groups:
-        cond = cond & ranked[g].eqNullSafe(nxt[f"_ng_{g}"])
-    out = ranked.join(nxt, cond, "left").drop("_prev_pos", "_pos", *[f"_ng_{g}" for g in groups])
-    if not pos_col:
-        out = out.drop("_gpos")
-    return out
+    """For each row, the ``carry`` columns of the following row of its group (NULL on the last)."""
+    rows = _along_groups(df.withColumn("_one", F.lit(1).cast("bigint")), groups, order, ["_one"], carry)
+    out = [F.col(f"_next.{c}").alias(f"{prefix}{c}") for c in carry]
+    if pos_col:
+        out.append((F.col("_before__one") + 1).alias(pos_col))
+    if size_col:
+        out.append(F.col("_all__one").alias(size_col))
+    return rows.select(*df.columns, *out)
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
-                   weights: str | Sequence[str], suffix: str = "_before") -> DataFrame:
-    """Add ``<weight><suffix>``: the sum of each weight over earlier rows of the same group.
-
-    Frames proven smaller than ``IN_TASK_ROW_LIMIT`` (typically tables of distinct
-    values) use a plain window.  Larger ones are range-partitioned on (groups, order)
-    and checkpointed; totals of the group in earlier partitions come from a
-    (partition, group) table and the rest is a window over (partition, group), whose
-    size is bounded by one partition.
+                   weights: str | Sequence[str], before: str = "_before", total: str | None = None) -> DataFrame:
+    """Add ``<weight><before>``, the sum of each weight over earlier rows of the same group.
+
+    With ``total``, ``<weight><total>`` is the sum over the whole group.
     """
-    ws = [weights] if isinstance(weights, str) else list(weights)
-    if df.limit(IN_TASK_ROW_LIMIT + 1).count() <= IN_TASK_ROW_LIMIT:
-        # proven small: a plain window holds at most the bound in any one task
-        before = Window.partitionBy(*groups).orderBy(*[col_of(c) for c in order]).rowsBetween(
-            Window.unboundedPreceding, -1)
-        return df.select("*", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"{w}{suffix}") for w in ws])
-    keys = [F.col(g).asc_nulls_first() for g in groups] + [col_of(c) for c in order]
-    parts = _range_parts(df)
-    ranged = checkpointed(
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    per_part = ranged.groupBy("_pid", *groups).agg(*[F.sum(w).alias(f"_pw_{w}") for w in ws])
-    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.select(
-        "_pid", *groups,
-        *[F.coalesce(F.sum(f"_pw_{w}").over(earlier), F.lit(0)).alias(f"_po_{w}") for w in ws])
-    local = Window.partitionBy("_pid", *groups).orderBy(*[col_of(c) for c in order]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_local = ranged.select("*", *[F.coalesce(F.sum(w).over(local), F.lit(0)).alias(f"_lb_{w}") for w in ws])
-    # (partition, group) pairs: at most partitions + groups rows
-    per_part = bounded_broadcast(per_part)
-    joined = with_local.alias("l").join(
-        per_part.alias("p"),
-        (F.col("l._pid") == F.col("p._pid")) & null_safe_on(with_local, per_part, groups),
-    ).select("l.*", *[F.col(f"p._po_{w}") for w in ws])
-    for w in ws:
-        joined = joined.withColumn(f"{w}{suffix}", F.col(f"_po_{w}") + F.col(f"_lb_{w}"))
-    return joined.drop("_pid", *[f"_po_{w}" for w in ws], *[f"_lb_{w}" for w in ws])
+    weights = [weights] if isinstance(weights, str) else list(weights)
+    rows = _along_groups(df, groups, order, weights)
+    return rows.select(*df.columns, *[F.col(f"_before_{w}").alias(f"{w}{before}") for w in weights],
+                       *[F.col(f"_all_{w}").alias(f"{w}{total}") for w in weights if total])
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], k: int,

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import nan_to_null, null_safe_on
+from ..functions.columns import nan_to_null
 from ..functions.distributions import chi2_logworth
 from ..session import checkpointed
-from .ranking import bounded_broadcast, running_totals
+from .ranking import running_totals
 from .stattests import chi_square_from_cells, significance_label
 
 # Largest number of outcome classes a screen accepts; an outcome is a label, not an id.
@@ -160,26 +160,21 @@ def cut_scores(cells: DataFrame, groups: Sequence[str], classes: Sequence[str],
     wide = cells.groupBy(*groups, "value").agg(*[
         F.sum(F.when(F.col(class_col) == c, F.col(weight)).otherwise(F.lit(0))).alias(k)
         for c, k in zip(classes, class_cols)])
-    totals = wide.groupBy(*groups).agg(F.max("value").alias("_vmax"),
-                                       *[F.sum(k).alias(f"_t{k}") for k in class_cols])
-    totals_b = bounded_broadcast(totals)
-    ranked = running_totals(wide, groups, [F.col("value").asc()], class_cols)
-    j = ranked.alias("r").join(totals_b.alias("t"), null_safe_on(ranked, totals_b, groups)).select(
-        "r.*", "t._vmax", *[f"t._t{k}" for k in class_cols])
+    ranked = running_totals(wide, groups, [F.col("value").asc()], class_cols, total="_total")
     left = {k: F.col(f"{k}_before") + F.col(k) for k in class_cols}
     n_left = sum((left[k] for k in class_cols), F.lit(0))
-    n_all = sum((F.col(f"_t{k}") for k in class_cols), F.lit(0))
+    n_all = sum((F.col(f"{k}_total") for k in class_cols), F.lit(0))
     n_right = n_all - n_left
     terms = F.lit(0.0)
     n_classes = F.lit(0)
     for k in class_cols:
-        t = F.col(f"_t{k}").cast("double")
+        t = F.col(f"{k}_total").cast("double")
         lk = left[k].cast("double")
         rk = t - lk
         terms = terms + F.when(t > 0, lk * lk / (n_left * t) + rk * rk / (n_right * t)).otherwise(0.0)
         n_classes = n_classes + F.when(t > 0, 1).otherwise(0)
     chi = F.greatest(n_all.cast("double") * (terms - 1.0), F.lit(0.0))
-    return j.where(F.col("value") < F.col("_vmax")).select(
+    return ranked.where(n_right > 0).select(
         *groups, "value", n_left.cast("bigint").alias("n_left"), n_right.cast("bigint").alias("n_right"),
         F.when(n_classes >= 2, chi).alias("chi_square"), n_classes.alias("n_classes"))
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_on
 from ..functions.distributions import chi2_upper_tail, f_upper_tail, t_two_sided
-from .ranking import bounded_broadcast
 
 
 def one_sample_t_test(df: DataFrame, value: str, mu: float) -> DataFrame:
@@ -58,8 +57,7 @@ def one_way_anova(df: DataFrame, factor: str, value: str, by: Sequence[str] = ()
         F.try_divide(F.sum(F.col("_ni") * F.col("_mi")), F.sum("_ni")).alias("_grand"),
         F.sum(F.col("_ni") * F.col("_vi")).alias("_ssw"),
     )
-    gb = bounded_broadcast(grand)
-    lj = levels.alias("l").join(gb.alias("g"), null_safe_on(levels, gb, by)).select("l.*", "g._grand")
+    lj = levels.alias("l").join(grand.alias("g"), null_safe_on(levels, grand, by)).select("l.*", "g._grand")
     ssb = lj.groupBy(*by).agg(F.sum(F.col("_ni") * (F.col("_mi") - F.col("_grand")) ** 2).alias("_ssb"))
     res = grand.alias("g").join(ssb.alias("s"), null_safe_on(grand, ssb, by)).select("g.*", "s._ssb")
     res = res.withColumn("df_between", (F.col("k") - 1).cast("bigint")).withColumn(
@@ -93,9 +91,8 @@ def chi_square_from_cells(cells: DataFrame, groups: Sequence[str], row_key: str,
     with_r = used.withColumn("_R", F.sum(weight).over(row_win)).withColumn(
         "_first", F.row_number().over(row_win.orderBy(col_key)) == 1)
     col_m = used.groupBy(*groups, col_key).agg(F.sum(weight).alias("_C"))
-    col_b = bounded_broadcast(col_m)
-    cond = null_safe_on(with_r, col_b, groups) & (with_r[col_key] == col_b[col_key])
-    j = with_r.alias("a").join(col_b.alias("b"), cond).select("a.*", "b._C")
+    cond = null_safe_on(with_r, col_m, groups) & (with_r[col_key] == col_m[col_key])
+    j = with_r.alias("a").join(col_m.alias("b"), cond).select("a.*", "b._C")
     o = F.col(weight).cast("double")
     per = j.groupBy(*groups).agg(
         F.sum(weight).cast("bigint").alias("n_used"),
@@ -103,8 +100,7 @@ def chi_square_from_cells(cells: DataFrame, groups: Sequence[str], row_key: str,
         F.sum(F.col("_first").cast("int")).cast("bigint").alias("n_row_levels"),
     )
     ncol = col_m.groupBy(*groups).agg(F.count(F.lit(1)).cast("bigint").alias("n_col_levels"))
-    ncol_b = bounded_broadcast(ncol)
-    per = per.alias("p").join(ncol_b.alias("c"), null_safe_on(per, ncol_b, groups)).select(
+    per = per.alias("p").join(ncol.alias("c"), null_safe_on(per, ncol, groups)).select(
         "p.*", "c.n_col_levels")
     dof = ((F.col("n_row_levels") - 1) * (F.col("n_col_levels") - 1)).cast("bigint")
     per = per.withColumn("df", dof)

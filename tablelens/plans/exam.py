@@ -79,15 +79,12 @@ def exam_math_rank_by_education(spark: SparkSession, data_dir: str) -> DataFrame
 def _score_levels(df: DataFrame, score: str) -> DataFrame:
     """Per (education, score): rows, dense rank and number of rows with a better score."""
     levels = df.groupBy(EDUCATION, score).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    ranked = ranking.running_totals(levels, [EDUCATION], [F.col(score).desc_nulls_last()], ["_one", "_n"])
-    sizes = levels.groupBy(EDUCATION).agg(F.sum("_n").alias("_group_n"))
-    sizes_b = ranking.bounded_broadcast(sizes)
-    return ranked.alias("r").join(sizes_b.alias("s"), null_safe_on(ranked, sizes_b, [EDUCATION])).select(
-        "r.*", "s._group_n")
+    ranked = ranking.running_totals(levels, [EDUCATION], [F.col(score).desc_nulls_last()], ["_one", "_n"],
+                                    total="_total")
+    return ranked.withColumnRenamed("_n_total", "_group_n")
 
 
 def _attach_levels(df: DataFrame, levels: DataFrame, score: str) -> DataFrame:
-    levels = ranking.bounded_broadcast(levels)
     cond = null_safe_on(df, levels, [EDUCATION, score])
     return df.alias("d").join(levels.alias("l"), cond).select("d.*", "l._one_before", "l._n_before", "l._group_n")
 

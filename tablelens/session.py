@@ -3,8 +3,8 @@
 Jobs that persist tables, models or checkpoints write below the folder named by
 ``spark.checkpoint.dir``.  On a cluster that setting points at shared storage
 (HDFS, S3, ...), so written tables and checkpoints survive the loss of any
-executor.  The library never invents a machine-local folder: when the setting is
-missing it raises and the caller decides where the shared folder is.
+executor.  On a cluster the library never invents a machine-local folder: when the setting
+is missing it raises and the caller decides where the shared folder is.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     active = sc.getCheckpointDir()
     if active:
         return active.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):  # one process, so any folder is shared
         scratch = tempfile.mkdtemp(prefix="tablelens-")
         sc.setCheckpointDir(scratch)
         return sc.getCheckpointDir().rstrip("/")

@@ -18,11 +18,6 @@ def skewed(spark):
     return df
 
 
-@pytest.fixture
-def force_range_path(monkeypatch):
-    monkeypatch.setattr(ranking, "IN_TASK_ROW_LIMIT", 0)
-
-
 @pytest.mark.parametrize("parts", [1, 7, 23])
 def test_global_positions_equal_row_number(spark, skewed, parts):
     order = [F.col("score").desc(), F.col("id").asc()]
@@ -40,10 +35,7 @@ def test_ntile_matches_builtin(spark, skewed, n):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("path", ["window", "range"])
-def test_positions_and_next_within_hot_group(spark, skewed, monkeypatch, path):
-    if path == "range":
-        monkeypatch.setattr(ranking, "IN_TASK_ROW_LIMIT", 0)
+def test_positions_and_next_within_hot_group(spark, skewed):
     order = [F.col("score").asc(), F.col("id").asc()]
     got = ranking.next_within_groups(skewed.repartition(9), ["grp"], order, carry=["id"], prefix="next_",
                                      pos_col="seq", size_col="size").select("id", "seq", "size", "next_id")
@@ -54,10 +46,7 @@ def test_positions_and_next_within_hot_group(spark, skewed, monkeypatch, path):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("path", ["window", "range"])
-def test_running_totals_both_paths(spark, skewed, monkeypatch, path):
-    if path == "range":
-        monkeypatch.setattr(ranking, "IN_TASK_ROW_LIMIT", 0)
+def test_running_totals(spark, skewed):
     df = skewed.withColumn("w", F.col("score") + 1)
     got = ranking.running_totals(df.repartition(5), ["grp"], [F.col("score").asc(), F.col("id").asc()], ["w"])
     before = Window.partitionBy("grp").orderBy("score", "id").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +62,7 @@ def test_top_k_per_group(spark, skewed):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_exact_median_on_range_path(spark, force_range_path):
+def test_exact_median(spark):
     from tablelens.operators.quantiles import exact_medians
 
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 10.0, None, float("nan")]], "x double")
@@ -81,13 +70,20 @@ def test_exact_median_on_range_path(spark, force_range_path):
     assert (row.n_values, row.median) == (4, 2.5)
 
 
-@pytest.mark.parametrize("path", ["window", "range"])
-def test_positions_within_groups_both_paths(spark, skewed, monkeypatch, path):
-    if path == "range":
-        monkeypatch.setattr(ranking, "IN_TASK_ROW_LIMIT", 0)
+def test_positions_within_groups(spark, skewed):
     order = [F.col("score").desc(), F.col("id").asc()]
     got = ranking.positions_within_groups(skewed.repartition(6), ["grp"], order, pos_col="r", size_col="n")
     w = Window.partitionBy("grp").orderBy(*order)
     want = skewed.select("id", "grp", "score", F.row_number().over(w).cast("bigint").alias("r"),
                          F.count(F.lit(1)).over(Window.partitionBy("grp")).cast("bigint").alias("n"))
     assert sorted(got.select("id", "grp", "score", "r", "n").collect()) == sorted(want.collect())
+
+
+def test_null_groups_and_rows_carry_over_partition_edges(spark):
+    """One group in many partitions: a following row whose values are NULL is still the following row."""
+    df = spark.range(200).select(F.when(F.col("id") >= 190, 1).alias("grp"), "id",
+                                 F.when(F.col("id") % 2 == 0, F.col("id")).alias("even"))
+    got = {r.id: r for r in ranking.next_within_groups(df, ["grp"], ["id"], ["id", "even"], "next_", "seq", "size").collect()}
+    assert [got[i].seq for i in range(200)] == [*range(1, 191), *range(1, 11)]
+    assert [got[i].next_id for i in range(200)] == [*range(1, 190), None, *range(191, 200), None]
+    assert (got[0].next_even, got[1].next_even, got[0].size, got[195].size) == (None, 2, 190, 10)
