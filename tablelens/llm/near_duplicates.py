@@ -79,28 +79,31 @@ def linked_documents(sets: list[np.ndarray], similarity: float = SIMILARITY) ->
     """For each set, the first set that it is linked to directly or through others.
 
     Two sets are linked if their Jaccard similarity is at least ``similarity``.  The set with the
-    most common elements goes first, as it tends to link a whole group; then only sets outside
-    the largest group still have to be compared, so a group's pairs are hardly ever all tried.
+    most common elements goes first, as it tends to link a whole group.  Sets are tried until all
+    that are left lie in one group, so a group's pairs are hardly ever all compared, and of two sets
+    in different groups at least one has been tried.
     """
     sizes = np.array([len(s) for s in sets])
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     common = np.add.reduceat(np.bincount(ids)[ids], starts) / sizes
-    group, tried = np.arange(len(sets)), np.zeros(len(sets), bool)
+    group = np.arange(len(sets))
     mark = np.zeros(ids.max() + 1, np.int32)
-    for at in np.argsort(-common, kind="stable"):
-        largest = np.bincount(group).argmax()
-        if tried.any() and group[at] == largest:
-            continue  # every set outside the group compares itself with this one
+    left = np.argsort(-common, kind="stable")
+    at = left[0]
+    while True:
         mine = ids[starts[at]:starts[at] + sizes[at]]
         mark[mine] = 1
         shared = np.add.reduceat(mark[ids], starts)
         mark[mine] = 0
-        tried[at] = True
         near = shared >= similarity * (sizes + sizes[at] - shared) - 1e-9
         joined = np.unique(group[near])
         group[np.isin(group, joined)] = joined[0]
-    return group
+        left = left[left != at]
+        outside = left[group[left] != np.bincount(group[left]).argmax()] if len(left) else left
+        if not len(outside):
+            return group
+        at = outside[0]
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:

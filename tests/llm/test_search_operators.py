@@ -35,6 +35,27 @@ def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch):
     assert {row.doc_id: row.class_id for row in rows} == want
 
 
+def test_links_between_sets_left_out_of_different_groups():
+    base, more = np.arange(100), np.arange(100, 126)
+    grown = np.concatenate([base, more])
+    # Similarities to the first set: 0.7, three times 0.794, and 0.813 for the last.
+    sets = [base, base[:70], grown, grown, grown, np.concatenate([base, more[:18], np.arange(200, 205)])]
+    assert near_duplicates.linked_documents([s.astype(np.uint64) for s in sets]).tolist() == [0, 1, 0, 0, 0, 0]
+
+
+def test_links_equal_those_of_all_pairs():
+    for _ in range(200):
+        pool = random.permutation(60)
+        sets = [np.unique(random.choice(pool[:random.integers(12, 30)], 25)).astype(np.uint64) for _ in range(25)]
+        want = np.arange(len(sets))
+        for a in range(len(sets)):
+            for b in range(a):
+                if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b])) - 1e-9:
+                    low, high = sorted((want[a], want[b]))
+                    want[want == high] = low
+        assert near_duplicates.linked_documents(sets).tolist() == want.tolist()
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     elements = random.integers(0, 2 ** 63, 300).astype(np.uint64)
     a, b = random.uniform(0.5, 3, 300), random.uniform(0.5, 3, 300)
