@@ -1,9 +1,11 @@
-"""Near-duplicate documents by DartMinHash signatures of weighted shingles.
+"""Near-duplicate documents by DartMinHash signatures of their shingle sets.
 
 Every unit of weight of a shingle is a region at which hashed darts are thrown, ranked by
 arrival.  A document throws only as many ranks as it needs to fill its signature, so long
 documents need about as many darts as short ones, and keeps the earliest dart per coordinate.
-Two documents agree in a coordinate with the probability of their weighted similarity.
+Two documents agree in a coordinate with the probability of their weighted similarity.  Every
+distinct shingle weighs the same here, so that is the similarity of the sets, by which documents
+are classed.
 
 Documents that agree in a whole band of coordinates are candidates.  Their shingle sets are then
 compared exactly, inside connected groups of candidates; a large group is cut into blocks and
@@ -61,14 +63,11 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS
 
 
 def band_keys(text: str | None) -> list[int]:
-    """A signed 64-bit key for each band of the signature; none for a text without words.
-
-    A shingle that occurs n times weighs 1 + ln(n).
-    """
-    elements, counts = np.unique(shingle_hashes(text), return_counts=True)
+    """A signed 64-bit key for each band of the signature; none for a text without words."""
+    elements = np.unique(shingle_hashes(text))
     if not len(elements):
         return []
-    rows = dart_signature(elements, 1 + np.log(counts)).reshape(BANDS, BAND_ROWS)
+    rows = dart_signature(elements, np.ones(len(elements))).reshape(BANDS, BAND_ROWS)
     keys = SEEDS[:BANDS].copy()
     for row in rows.T:
         keys = mix(keys ^ row)

@@ -64,6 +64,13 @@ def test_dart_signatures_estimate_weighted_similarity():
     assert abs(np.mean(signatures[0] == signatures[1]) - want) < 0.06
 
 
+def test_repetition_inside_a_text_does_not_hide_a_near_copy():
+    for _ in range(100):
+        words = prose(200)
+        once, often = (set(near_duplicates.band_keys(" ".join(words * times))) for times in (1, 10))
+        assert once & often
+
+
 def test_benchmark_items_inside_documents(spark):
     items = [prose(n) for n in (6, 12, 30, 55)] + [prose(3), []]
     documents = {n: prose(2000) for n in range(8)}
