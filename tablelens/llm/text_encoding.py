@@ -20,6 +20,8 @@ WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Letters of western European languages, and a word of them after a space.
 LETTERS = [chr(code) for code in range(0x41, 0x100) if chr(code).isalpha() and chr(code) not in "\xaa\xb5\xba"]
 PLAIN = re.compile(f" [{''.join(LETTERS)}]+")
+# Characters that a normalizer leaves a single letter or digit; others may come to end in a mark.
+SINGLE = frozenset([*LETTERS, *"0123456789"])
 
 # Words remembered per worker (about 120 MB); later words are encoded each time.
 REMEMBERED_WORDS = 500_000
@@ -45,7 +47,7 @@ class WordEncoder(dict):
         return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".,;" and word[-2:-1].isalnum():
+        if word[-1] in ".,;" and word[-2:-1] in SINGLE:
             ids = self[word[:-1]] + self[word[-1]]  # punctuation never joins the letter before it
         elif word[0] == "\n" and word[1:2].isalnum():
             ids = self["\n"] + self[word[1:]]  # nor does a line break join the letter after it

@@ -38,7 +38,8 @@ def test_encoder_equals_the_library(name):
     library = Tokenizer.from_file(tokenizer_file(name))
     encode = encoder(tokenizer_file(name)).encode
 
-    @given(st.lists(st.sampled_from(["a", "B", " ", "\n", "\t", ".", ",", ";", "'s", "\u00e9", "e\u0301", "\x1c", "\u2003", "7", "\u00b2", "_"])))
+    @given(st.lists(st.sampled_from(["a", "B", " ", "\n", "\t", ".", ",", ";", "'s", "\u00e9", "e\u0301", "\x1c", "\u2003", "7", "\u00b2", "_",
+                                     "\u095d", "\u0130"])))
     def equal(parts):
         text = "".join(parts)
         ids = library.encode(text, add_special_tokens=False).ids
