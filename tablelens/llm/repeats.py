@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -40,7 +40,7 @@ COMMON_BLOCKS = 2000
 LAST_ID = (1 << 63) - 1
 
 PASSAGES = "place long, block int, number int, passage binary, first_doc long, last_doc long"
-# What a block is told: number -2 names a copy's document, -1 a shared anchor, others are passages.
+# What a block is told: number -2 names a copy's row key, -1 a shared anchor, others are passages.
 FINDINGS = "block int, number int, begin int, end int, value long"
 COPY, SHARED = -2, -1
 
@@ -78,6 +78,7 @@ class Block:
     begins: np.ndarray  # first window of each run
     stops: np.ndarray  # end of its last window's start positions
     docs: np.ndarray  # row of the run's document
+    row_keys: np.ndarray
     copied: np.ndarray  # bytes of each exact copy, whose text is left out; 0 for other documents
 
 
@@ -93,14 +94,15 @@ def anchor_bits(size: int) -> int:
 def read_block(table: pa.Table, findings: pa.Table, bits: int) -> Block:
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     copies = findings["value"].to_numpy()[findings["number"].to_numpy() == COPY]
-    is_copy = np.isin(table["doc_id"].to_numpy(), copies)
+    is_copy = np.isin(table["row_key"].to_numpy(), copies)
     texts = [text.encode() for text in table["text"].to_pylist()]
     copied = np.array([len(text) for text in texts], np.int64) * is_copy
     texts = [b"" if copy else text for text, copy in zip(texts, is_copy.tolist(), strict=True)]
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
     none = np.zeros(0, np.int64)
-    block = Block(table["doc_id"].to_numpy(), data, ends, none.astype(np.uint64), none, none, none, copied)
+    block = Block(table["doc_id"].to_numpy(), data, ends, none.astype(np.uint64), none, none, none,
+                  table["row_key"].to_numpy(), copied)
     if len(data) < LENGTH:
         return block
     least = sliding_minimum(mix(window_hashes(data, ANCHOR)), LENGTH - ANCHOR + 1) & np.uint64((1 << bits) - 1)
@@ -244,7 +246,10 @@ def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def cut_block(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
-    """The block's documents without the bytes that earlier documents have."""
+    """The block's documents without the bytes that earlier documents have.
+
+    ``again`` marks all but the first of equal rows.
+    """
     block = read_block(texts, findings, bits)
     _, found = passages(block, *_shared(findings))
     copies = findings.filter(pc.greater_equal(findings["number"], 0)).sort_by("number")
@@ -268,7 +273,13 @@ def cut_block(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
         kept.append(block.data[begin:end][~cut].tobytes())
     sizes = np.diff(np.concatenate([[0], block.ends])) + block.copied
     return pa.table({"doc_id": block.doc_ids, "n_bytes": sizes, "n_removed": np.array(removed, np.int64) + block.copied,
-                     "n_spans": np.array(spans, np.int64) + (block.copied > 0), "kept": pa.array(kept, pa.binary())})
+                     "n_spans": np.array(spans, np.int64) + (block.copied > 0), "kept": pa.array(kept, pa.binary()),
+                     "row_key": block.row_keys, "again": np.diff(block.row_keys, prepend=~block.row_keys[:1]) == 0})
+
+
+def row_key() -> Column:
+    """Tells rows apart by doc_id and text, as ids may be null or repeated."""
+    return F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID)), F.coalesce("text", F.lit("")))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -278,18 +289,23 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     judged on the input, not on what is left.  Rows with equal doc_id don't cut each other, and a
     null doc_id counts as the largest.
     """
+    return _cut_rows(documents).drop("row_key", "again")
+
+
+def _cut_rows(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, bits = size // BLOCK_BYTES + 1, anchor_bits(size)
-    texts = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    texts = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                             row_key().alias("row_key"))
+    dealt = texts.withColumn("block", F.pmod("row_key", F.lit(blocks)).cast("int"))
     by_block = dealt.groupBy("block")
 
     digests = dealt.where(F.octet_length("text") >= LENGTH).select(
-        "doc_id", F.col("block").alias("home"), F.unhex(F.sha2("text", 256)).alias("digest"))
+        "doc_id", "row_key", F.col("block").alias("home"), F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     none = F.lit(0).cast("int")
     repeated = digests.join(firsts, "digest").where("doc_id > first").select(
-        F.col("home").alias("block"), F.lit(COPY).alias("number"), none.alias("begin"), none.alias("end"), F.col("doc_id").alias("value"))
+        F.col("home").alias("block"), F.lit(COPY).alias("number"), none.alias("begin"), none.alias("end"), F.col("row_key").alias("value"))
 
     anchors = by_block.cogroup(repeated.groupBy("block")).applyInArrow(
         lambda texts, found: block_anchors(texts, found, bits), "anchor long, block int, several boolean")
@@ -298,7 +314,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         lambda texts, found: block_passages(texts, found, bits), PASSAGES)
     copies = found.repartition("place").mapInArrow(earlier_copies, FINDINGS)
     cut = by_block.cogroup(shared.unionByName(copies).groupBy("block")).applyInArrow(
-        lambda texts, found: cut_block(texts, found, bits), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        lambda texts, found: cut_block(texts, found, bits),
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row_key long, again boolean")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 
 
@@ -310,13 +327,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     def decode(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            texts = [kept.decode(errors="ignore") for kept in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+            texts = [kept.decode(errors="ignore") for kept in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["_doc_id", "_row_key", "text"])
 
-    left = without_repeats(documents).where("n_removed = 0 or n_removed < n_bytes").select("doc_id", "kept")
-    texts = left.mapInArrow(decode, "doc_id long, text string").withColumnRenamed("doc_id", "_doc_id")
-    others = documents.drop("text").dropDuplicates(["doc_id"])
-    joined = texts.join(others, F.col("_doc_id").eqNullSafe(F.col("doc_id")))
+    left = _cut_rows(documents).where("not again and (n_removed = 0 or n_removed < n_bytes)").select("doc_id", "row_key", "kept")
+    texts = left.mapInArrow(decode, "_doc_id long, _row_key long, text string")
+    others = documents.withColumn("_own_key", row_key()).drop("text")
+    joined = others.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_own_key") == F.col("_row_key")))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return joined.select(*documents.columns)

@@ -133,6 +133,13 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
     assert sorted((*row[:4], bytes(row.kept)) for row in rows) == sorted(want)
 
 
+def test_a_copy_leaves_other_rows_of_its_id(spark):
+    first, other, third = ("".join(np.random.default_rng(seed).choice(list("abcdef "), 200)) for seed in range(3))
+    rows = [(1, first, "a"), (None, first, "b"), (None, other, "c"), (7, first, "d"), (7, third, "e"), (7, third, "f")]
+    left = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(map(tuple, left), key=lambda row: row[2]) == [rows[0], rows[2], rows[4], rows[5]]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow")],
                                   "host string, path string, verdict string")
