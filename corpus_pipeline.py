@@ -10,11 +10,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.llm.decontamination import contained_items
 from tablelens.llm.near_duplicates import without_near_duplicates
 from tablelens.llm.packing import pack, token_pieces
-from tablelens.llm.repeats import remove_repeats
+from tablelens.llm.repeats import remove_repeats, row_key
 from tablelens.llm.text_encoding import tokenizer_file
 from tablelens.llm.toxicity import train, without_toxic
 from tablelens.session import workspace
@@ -38,8 +39,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row_key", row_key())  # ids may be null or repeated
+    texts = keyed.select(F.col("_row_key").alias("doc_id"), "text")
+    leaks = contained_items(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_row_key")).distinct()
+    return keyed.join(leaks, "_row_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from ..sources.tables import read_table
 from .components import connected_components
+from .repeats import row_key
 from .shingles import mix, shingle_hashes
 
 SIMILARITY = 0.8
@@ -110,30 +111,36 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     Documents are in one class if links of shingle similarity 0.8 or more connect them.  Equal
     sequences of words are always in one class, texts without words and null texts included.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated.  Rows may lack an id or share one; a class without any id has a
+    null class_id.
     """
+    return _classed_rows(documents).select("doc_id", "class_id", "class_size")
+
+
+def _classed_rows(documents: DataFrame) -> DataFrame:
+    """The columns of :func:`near_duplicate_classes`, with each row's ``row_key`` and its ``class``."""
     def signatures(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
+            texts = [text or "" for text in batch.column(2).to_pylist()]
             digests = [hashlib.md5(" ".join(t.lower().split()).encode(), usedforsecurity=False).digest() for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()),
-                 pa.array([band_keys(text) for text in texts], pa.list_(pa.int64()))], ["doc_id", "digest", "bands"])
+                [*batch.columns[:2], pa.array(digests, pa.binary()),
+                 pa.array([band_keys(text) for text in texts], pa.list_(pa.int64()))], ["doc_id", "row_key", "digest", "bands"])
 
-    signed = checkpointed(documents.select("doc_id", "text").mapInArrow(
-        signatures, "doc_id long, digest binary, bands array<long>"))
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    bands = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    candidates = connected_components(bands.join(hubs, "band").select(F.col("doc_id").alias("u"), F.col("hub").alias("v")))
+    signed = checkpointed(documents.select("doc_id", row_key().alias("row_key"), "text").mapInArrow(
+        signatures, "doc_id long, row_key long, digest binary, bands array<long>"))
+    firsts = signed.groupBy("digest").agg(F.min("row_key").alias("first"))
+    bands = signed.join(firsts.select(F.col("first").alias("row_key")), "row_key", "left_semi").select(
+        "row_key", F.explode("bands").alias("band"))
+    hubs = bands.groupBy("band").agg(F.min("row_key").alias("hub"), F.max("row_key").alias("last")).where("hub < last")
+    candidates = connected_components(bands.join(hubs, "band").select(F.col("row_key").alias("u"), F.col("hub").alias("v")))
 
     links = _verified_links(documents, candidates)
     classes = connected_components(links).withColumnRenamed("node", "first")
     named = (signed.join(firsts, "digest").join(classes, "first", "left")
-             .select("doc_id", F.coalesce("component", "first").alias("class_id")))
-    sizes = named.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return named.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
+             .select("doc_id", "row_key", F.coalesce("component", "first").alias("class")))
+    sizes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return named.join(sizes, "class")
 
 
 def _verified_links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -155,16 +162,22 @@ def _verified_links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("node", "component", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
-    texts = (documents.select("doc_id", "text").join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]).mapInArrow(sets, "node long, shingles binary"))
+    texts = (documents.select(row_key().alias("node"), "text").join(candidates.select("node"), "node", "left_semi")
+             .dropDuplicates(["node"]).mapInArrow(sets, "node long, shingles binary"))
     return (placed.join(texts, "node").groupBy("component", "low", "high")
             .applyInArrow(links, "u long, v long").where("u <> v"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with only the smallest doc_id of each class, once; all columns are kept."""
-    kept = near_duplicate_classes(documents).where("doc_id = class_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    """``documents`` with one row of each class, that of the smallest doc_id; all columns are kept.
+
+    A row without an id stays if no row of its class has one.
+    """
+    kept = (_classed_rows(documents).where("doc_id <=> class_id").groupBy("class")
+            .agg(F.min("doc_id").alias("_kept_id"), F.min("row_key").alias("_kept_key")))
+    keyed = documents.withColumn("_row_key", row_key())
+    same = (F.col("_row_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["_row_key", "doc_id"]).select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

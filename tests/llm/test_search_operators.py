@@ -2,6 +2,7 @@
 
 import numpy as np
 
+import corpus_pipeline
 from tablelens.llm import decontamination, near_duplicates, toxicity, vector_search
 from tablelens.llm.shingles import shingle_hashes
 
@@ -35,6 +36,22 @@ def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch):
     assert {row.doc_id: row.class_id for row in rows} == want
 
 
+def test_documents_without_an_own_id_stay(spark, tmp_path):
+    a, b, c, d, e = (" ".join(prose(100)) for _ in range(5))
+    rows = [(1, a), (None, a + " end"), (None, b), (None, b), (None, b + " end"), (None, c), (5, d), (5, e), (6, e + " end")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = near_duplicates.near_duplicate_classes(documents).collect()
+    assert sorted(map(str, map(tuple, classes))) == sorted(map(str, [
+        (1, 1, 2), (None, 1, 2), *[(None, None, 3)] * 3, (None, None, 1), (5, 5, 1), (5, 5, 2), (6, 5, 2)]))
+    kept = [tuple(row) for row in near_duplicates.without_near_duplicates(documents).collect()]
+    assert len(kept) == 5 and {(1, a), (None, c), (5, d), (5, e)} < set(kept)
+    assert {(None, b), (None, b + " end")} & set(kept)
+
+    spark.createDataFrame([(0, c), (1, d)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_leaks(spark, documents, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(str(row) for row in rows if row[1] not in (c, d))
+
+
 def test_links_between_sets_left_out_of_different_groups():
     base, more = np.arange(100), np.arange(100, 126)
     grown = np.concatenate([base, more])
