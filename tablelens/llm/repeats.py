@@ -7,9 +7,8 @@ strings are found through sorted suffixes, in steps that each keep one task smal
    windows have equal anchors, wherever they are, and neighbouring windows mostly share one.
 2. Only anchors that occur in several documents matter.  The runs of windows that belong to them
    (passages of about 60 bytes) are brought together by anchor.
-3. There, all suffixes of the passages are sorted, ties in document order.  The previous smaller
-   document in suffix order with a common prefix of 50 bytes is then the longest previous
-   factor's source, and the first suffix of a tie is the earliest copy, which stays.
+3. There, all suffixes of the passages are sorted by their first 50 bytes, ties in document order.
+   The first suffix of a tie is the earliest copy, which stays.
 
 Exact copies of earlier documents go as a whole and take no part in these steps.
 
