@@ -23,18 +23,27 @@ SHARED = 3
 BROADCAST_HASHES = 1 << 20
 
 
-def with_shingles(texts: DataFrame, text: Column) -> DataFrame:
+def words_of(text: Column) -> Column:
+    """The runs of letters and digits in ``text``, in lower case."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
+def with_shingles(texts: DataFrame, text: Column, short: tuple[int, ...] = ()) -> DataFrame:
     """``texts`` with ``shingles``: the distinct hashes of every five words of ``text``.
 
-    Words are runs of letters and digits in lower case.  A shorter text has one shingle of all its
-    words; a text without words has none.
+    A shorter text has one shingle of all its words; a text without words has none.  Runs of as many
+    words as ``short`` names are hashed too, to find items of that length inside longer texts.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    words = words_of(text)
 
     def runs(words: Column) -> Column:
-        after = [lambda at, k=k: F.get(words, at + k) for k in range(1, WORDS)]
-        hashes = F.transform(words, lambda word, at: F.xxhash64(word, *[next_word(at) for next_word in after]))
-        return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
+        def hashes(length: int, least: int) -> Column:
+            after = [lambda at, k=k: F.get(words, at + k) for k in range(1, length)]
+            found = F.transform(words, lambda word, at: F.xxhash64(word, *[next_word(at) for next_word in after]))
+            return F.slice(found, F.lit(1), F.greatest(F.size(words) - (length - 1), F.lit(least)))
+
+        every = hashes(WORDS, 1)
+        return F.concat(every, *[hashes(length, 0) for length in short]) if short else every
 
     # The one-element array binds the split words to a variable, so a text is split only once.
     return texts.withColumn("shingles", F.array_distinct(F.flatten(F.transform(F.array(words), runs))))
@@ -62,6 +71,9 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, containment: flo
     ``documents`` has doc_id and text, ``benchmark`` item_id and text.  Null texts count as empty and
     match nothing; items that repeat an id count as one item with all their shingles.
     """
+    length = F.size(words_of(F.col("text")))
+    lengths = benchmark.select(length.alias("length")).where(F.col("length").between(1, WORDS - 1)).distinct()
+    short = tuple(sorted(row.length for row in lengths.collect()))  # at most four numbers
     items = with_shingles(benchmark.select("item_id", "text"), F.col("text")).groupBy("item_id").agg(
         F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
     items = checkpointed(items)
@@ -70,11 +82,11 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, containment: flo
         signatures = F.broadcast(signatures)
 
     texts = documents.select("doc_id", "text")
-    held = with_shingles(texts, F.col("text")).select("doc_id", F.explode("shingles").alias("shingle"))
+    held = with_shingles(texts, F.col("text"), short).select("doc_id", F.explode("shingles").alias("shingle"))
     candidates = (held.join(signatures, "shingle").groupBy("doc_id", "item_id", "required").count()
                   .where("count >= required").select("doc_id", "item_id"))
     pairs = (with_shingles(texts.join(candidates.groupBy("doc_id").agg(F.collect_list("item_id").alias("items")), "doc_id"),
-                           F.col("text"))
+                           F.col("text"), short)
              .select("doc_id", F.col("shingles").alias("held"), F.explode("items").alias("item_id"))
              .join(items, "item_id"))
     share = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")

@@ -104,6 +104,15 @@ def test_benchmark_items_inside_documents(spark):
     assert sorted((row.doc_id, row.item_id) for row in rows.collect()) == [(1, 1), (2, 2), (3, 3), (4, 3), (6, 4)]
 
 
+def test_items_of_few_words_inside_documents(spark):
+    items = ["alpha", "beta gamma", "one two three four", "gamma beta"]
+    documents = ["x y z alpha v w", "q r s t u v beta, Gamma", "beta x gamma y z one two three", "0 one two three four 5 6", "alpha"]
+    tables = [spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+              for name, texts in (("doc_id", documents), ("item_id", items))]
+    rows = decontamination.contained_items(*tables).collect()
+    assert sorted((row.doc_id, row.item_id) for row in rows) == [(0, 0), (1, 1), (3, 2), (4, 0)]
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     centres = random.normal(size=(10, 32))
     vectors = centres[random.integers(0, 10, 3000)] + 0.5 * random.normal(size=(3000, 32))
