@@ -1,7 +1,8 @@
 """Named models stored below the shared workspace, looked up case-insensitively.
 
-A saved model is a folder ``models/<name>`` holding the fitted model and a small
-metadata record: algorithm, settings, features, target and the training schema.
+Each saved version of a model is a folder with the fitted model and a small metadata
+record: algorithm, settings, features, target and the training schema.  A name can have
+versions from several data folders; with ``source`` only those trained on that one count.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 from ..session import workspace
+from ..sources.store import commit_version, current_version, new_version
 from . import classifiers, naive_bayes
 
 
@@ -21,36 +22,44 @@ def model_key(name: str) -> str:
     return name.strip().lower()
 
 
-def model_path(spark: SparkSession, name: str) -> str:
+def _root(spark: SparkSession, name: str) -> str:
     return workspace(spark, "models", model_key(name))
 
 
-def save(spark: SparkSession, name: str, meta: dict, model) -> None:
+def save(spark: SparkSession, name: str, meta: dict, model, source: str | None = None) -> None:
     """Store ``model`` (a PipelineModel or a naive Bayes model) under ``name`` with ``meta``."""
-    path = model_path(spark, name)
+    path = new_version(_root(spark, name))
     record = dict(meta, model_name=model_key(name))
     if isinstance(model, naive_bayes.NaiveBayesModel):
         model.save(spark, f"{path}/bayes")
     else:
-        model.write().overwrite().save(f"{path}/pipeline")
-    spark.createDataFrame([(json.dumps(record),)], "meta string").coalesce(1).write.mode("overwrite").json(
-        f"{path}/meta")
+        model.write().save(f"{path}/pipeline")
+    spark.createDataFrame([(json.dumps(record),)], "meta string").coalesce(1).write.json(f"{path}/meta")
+    commit_version(spark, _root(spark, name), path, source)
 
 
-def load_meta(spark: SparkSession, name: str) -> dict:
-    try:
-        return json.loads(spark.read.json(f"{model_path(spark, name)}/meta").first()["meta"])
-    except AnalysisException as e:
-        raise KeyError(f"no saved model named {model_key(name)!r}") from e
+def model_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    path = current_version(spark, _root(spark, name), source)
+    if path is None:
+        raise KeyError(f"no saved model named {model_key(name)!r}")
+    return path
+
+
+def load_meta(spark: SparkSession, name: str, source: str | None = None) -> dict:
+    return _read_meta(spark, model_path(spark, name, source))
+
+
+def _read_meta(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.schema("meta string").json(f"{path}/meta").first()["meta"])
 
 
 class SavedModel:
     """A model loaded once by name; :meth:`score` can be called for every batch."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.meta = load_meta(spark, name)
+    def __init__(self, spark: SparkSession, name: str, source: str | None = None):
+        path = model_path(spark, name, source)
+        self.meta = _read_meta(spark, path)
         self.name = self.meta["model_name"]
-        path = model_path(spark, name)
         if self.meta["algorithm"] == classifiers.BAYES:
             self.model = naive_bayes.NaiveBayesModel.load(spark, f"{path}/bayes")
         else:

@@ -20,13 +20,13 @@ def contact_numeric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric audit of the ten contact measures against the outcome, published as a report."""
     report = audit.numeric_audit(contacts(spark, data_dir), CONTACT_NUMERIC, CONTACT_TARGET,
                                  CONTACT_MISSING_RULES, default_rule="negative")
-    return publish(report, "contact_numeric_audit", partitions=1)
+    return publish(report, "contact_numeric_audit", partitions=1, source=data_dir)
 
 
 def contact_categorical_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical audit of the eleven contact categories, the outcome included."""
     report = audit.categorical_audit(contacts(spark, data_dir), CONTACT_CATEGORICAL)
-    return publish(report, "contact_categorical_audit", partitions=1)
+    return publish(report, "contact_categorical_audit", partitions=1, source=data_dir)
 
 
 def contact_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def contact_approx_numeric_audit(spark: SparkSession, data_dir: str) -> DataFram
         "data_id", F.col("approx_distinct").cast("bigint").alias("unique_val"))
     report = audit.numeric_audit(df, CONTACT_NUMERIC, CONTACT_TARGET, CONTACT_MISSING_RULES,
                                  default_rule="negative", median_frame=med, unique_frame=uniq)
-    return publish(report, "contact_approx_numeric_audit", partitions=1)
+    return publish(report, "contact_approx_numeric_audit", partitions=1, source=data_dir)
 
 
 def contact_zscore_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

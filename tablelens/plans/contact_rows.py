@@ -35,7 +35,7 @@ def contact_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     with the same input changes nothing.
     """
     current = current_contacts(contacts(spark, data_dir))
-    return publish(current.repartition("contact_id"), "contacts_current")
+    return publish(current.repartition("contact_id"), "contacts_current", source=data_dir)
 
 
 def contact_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def contact_table_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(c).asc_nulls_first() for c in rest]
     with_ids = keys.add_sequence_ids(raw, order, "id")
     keys.check_key(with_ids, "id")
-    return publish(with_ids, "contacts_with_ids")
+    return publish(with_ids, "contacts_with_ids", source=data_dir)
 
 
 def contact_duration_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +133,17 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
                                  TRAIN_FRACTION)
 
 
-def contact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write disjoint, repeatable training and test tables and return each contact's side.
+def published_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all labelled contacts with their side of the split, one folder per side, and return them.
 
-    One write partitioned by side: ``contacts_split/split=train`` is the training table
-    and ``contacts_split/split=test`` the test table, each with all contact columns.
+    A reader of one side opens that side's files only.
     """
-    split = publish(train_test_split(spark, data_dir), "contacts_split", partition_by=["split"])
-    return split.select("contact_id", "split")
+    return publish(train_test_split(spark, data_dir), "contacts_split", partition_by=["split"], source=data_dir)
+
+
+def contact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write disjoint, repeatable training and test tables and return each contact's side."""
+    return published_split(spark, data_dir).select("contact_id", "split")
 
 
 def contact_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +156,7 @@ def contact_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = prepare.unknown_to_null(filled, CONTACT_CATEGORIES).select(
         "contact_id", "label", *CONTACT_NUMERIC, prepare.log10_plus_one("duration").alias("log_duration"),
         *CONTACT_CATEGORIES)
-    return publish(table, "contact_features")
+    return publish(table, "contact_features", source=data_dir)
 
 
 def client_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

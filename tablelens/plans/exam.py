@@ -157,20 +157,20 @@ def exam_seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable half sample of the exam view, chosen by seed and student_id."""
     sample = sampling.seeded_sample(with_average(exams(spark, data_dir)), "student_id", SAMPLE_SEED,
                                     SAMPLE_FRACTION)
-    return publish(sample, "exam_sample")
+    return publish(sample, "exam_sample", source=data_dir)
 
 
 def exam_numeric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric audit of the three scores against completion of the preparation course."""
     report = audit.numeric_audit(exams(spark, data_dir), EXAM_SCORES, "test_preparation_course",
                                  default_rule="negative")
-    return publish(report, "exam_numeric_audit", partitions=1)
+    return publish(report, "exam_numeric_audit", partitions=1, source=data_dir)
 
 
 def exam_categorical_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical audit of the exam record's text columns."""
     return publish(audit.categorical_audit(exams(spark, data_dir), EXAM_TEXT), "exam_categorical_audit",
-                   partitions=1)
+                   partitions=1, source=data_dir)
 
 
 def exam_approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +190,6 @@ def exam_import_validation(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(~legal["reading_score"], F.lit("reading_score"))
               .when(~legal["writing_score"], F.lit("writing_score")))
     judged = df.withColumn("reason", reason)
-    publish(judged.where(F.col("reason").isNotNull()), "exam_quarantine")
+    publish(judged.where(F.col("reason").isNotNull()), "exam_quarantine", source=data_dir)
     valid = judged.where(F.col("reason").isNull()).drop("reason").distinct()
-    return publish(valid, "exam_validated")
+    return publish(valid, "exam_validated", source=data_dir)

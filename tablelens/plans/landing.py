@@ -9,7 +9,7 @@ from ..operators.ranking import global_positions
 from ..session import checkpointed, workspace
 from ..sources import landed
 from ..sources.delimited import read_delimited, write_delimited
-from ..sources.store import publish
+from ..sources.store import new_version, publish
 from ..sources.tables import read_table
 
 
@@ -26,16 +26,16 @@ def import_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def contact_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the landed contact lines, quarantine malformed ones and publish the contact table."""
     typed, rejected, summary = import_lines(contact_lines(spark, data_dir))
-    publish(rejected, "contact_lines_quarantine")
-    publish(summary, "contact_lines_summary", partitions=1)
-    return publish(typed, "contacts_imported")
+    publish(rejected, "contact_lines_quarantine", source=data_dir)
+    publish(summary, "contact_lines_summary", partitions=1, source=data_dir)
+    return publish(typed, "contacts_imported", source=data_dir)
 
 
 def contact_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that fails validation, with its reason; writes the per-file summary too."""
     _, rejected, summary = import_lines(contact_lines(spark, data_dir))
-    publish(summary, "contact_lines_summary", partitions=1)
-    return publish(rejected, "contact_lines_quarantine")
+    publish(summary, "contact_lines_summary", partitions=1, source=data_dir)
+    return publish(rejected, "contact_lines_quarantine", source=data_dir)
 
 
 def number_data_lines(lines: DataFrame) -> DataFrame:
@@ -52,13 +52,13 @@ def contact_csv_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     ``<id>;<line>`` line per numbered line, in id order.
     """
     lines = contact_lines(spark, data_dir)
-    numbered = publish(number_data_lines(lines), "contact_lines_numbered")
+    numbered = publish(number_data_lines(lines), "contact_lines_numbered", source=data_dir)
     # one line: the header of the first file in name order
     first = lines.where(F.col("line_no") == 1).orderBy("file_name").select("line").limit(1).collect()
     header = first[0]["line"] if first else ""
     if header.startswith(landed.BOM):
         header = header[1:]
-    write_numbered(numbered, header, workspace(spark, "exports", "contact_lines_with_ids"))
+    write_numbered(numbered, header, new_version(workspace(spark, "exports", "contact_lines_with_ids")))
     return numbered
 
 
@@ -72,6 +72,6 @@ def write_numbered(numbered: DataFrame, header: str, path: str) -> None:
 def contact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the contact table as semicolon-delimited files with a header and read it back."""
     df = read_table(spark, data_dir, "bank_contacts")
-    path = workspace(spark, "exports", "bank_contacts_csv")
+    path = new_version(workspace(spark, "exports", "bank_contacts_csv"))
     write_delimited(df, path)
     return read_delimited(spark, path, df.schema)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import classifiers, evaluation, naive_bayes, registry, settings
-from ..session import checkpointed
-from ..sources.store import publish, table_location
+from ..sources.store import publish
 from ..sources.tables import CONTACT_INPUTS, CONTACT_TARGET, read_table
 from . import contact_rows
 
@@ -63,9 +62,8 @@ def _attributes(spark: SparkSession, inputs: list[str], numeric: list[str], targ
 
 def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Publish the training / test split and return both tables."""
-    contact_rows.contact_train_test_split(spark, data_dir)
-    location = table_location(spark, "contacts_split")
-    return spark.read.parquet(f"{location}/split=train"), spark.read.parquet(f"{location}/split=test")
+    split = contact_rows.published_split(spark, data_dir)
+    return tuple(split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
 
 
 def usable_settings(spark: SparkSession, data_dir: str, name: str) -> dict:
@@ -97,15 +95,15 @@ def train_named_model(spark: SparkSession, data_dir: str, name: str, train: Data
             "numeric": numeric, "categorical": categorical,
             "training_schema": [[f.name, f.dataType.simpleString()] for f in train.schema.fields],
         }
-        registry.save(spark, name, meta, model)
+        registry.save(spark, name, meta, model, source=data_dir)
     finally:
         labelled.unpersist()
     return meta
 
 
-def score_test(spark: SparkSession, name: str, test: DataFrame) -> DataFrame:
-    """Score the test contacts with the saved model ``name`` (reloaded by name)."""
-    model = registry.SavedModel(spark, name)
+def score_test(spark: SparkSession, name: str, test: DataFrame, data_dir: str | None = None) -> DataFrame:
+    """Score the test contacts with the saved model ``name`` (reloaded by name), trained on ``data_dir`` if given."""
+    model = registry.SavedModel(spark, name, source=data_dir)
     scored = model.score(test, keep=[CASE_ID, CONTACT_TARGET])
     return scored.select(CASE_ID, F.col(CONTACT_TARGET).alias("actual_value"), "predicted_value", "probability")
 
@@ -113,7 +111,7 @@ def score_test(spark: SparkSession, name: str, test: DataFrame) -> DataFrame:
 def train_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     train, test = split_tables(spark, data_dir)
     train_named_model(spark, data_dir, name, train)
-    return publish(score_test(spark, name, test), f"test_scores_{registry.model_key(name)}")
+    return publish(score_test(spark, name, test, data_dir), f"test_scores_{registry.model_key(name)}", source=data_dir)
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +147,16 @@ def create_scoring_view(contacts: DataFrame, model_name: str, view_name: str) ->
 
 
 def score_pending(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    """Score current contacts whose outcome is pending with the saved model ``model_name``.
+    """Score current contacts whose outcome is pending with the model ``model_name`` trained on ``data_dir``.
 
     A model that was never saved is a KeyError.
     """
-    model = registry.SavedModel(spark, model_name)
+    model = registry.SavedModel(spark, model_name, source=data_dir)
     pending = contact_rows.current_contacts(contact_rows.contacts(spark, data_dir)).where(
         F.col(CONTACT_TARGET).isNull())
     scored = model.score(pending, keep=[CASE_ID])
     out = scored.select(CASE_ID, F.lit(model.name).alias("model_name"), "predicted_value", "probability")
-    return publish(out, f"pending_scores_{model.name}")
+    return publish(out, f"pending_scores_{model.name}", source=data_dir)
 
 
 def score_pending_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,15 +175,7 @@ def scored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted outcome counts per scoring model, written as one table per model."""
     matrix = evaluation.confusion_matrix(scored_cases(spark, data_dir))
-    publish_per_model(matrix, "confusion_matrix")
-    return matrix
-
-
-def publish_per_model(df: DataFrame, name: str) -> None:
-    """Write ``df`` as one folder per model (``model_name=<name>``)."""
-    from ..sources.store import table_location
-
-    df.write.mode("overwrite").partitionBy("model_name").parquet(table_location(df.sparkSession, name))
+    return publish(matrix, "confusion_matrix", partition_by=["model_name"], source=data_dir).select(*matrix.columns)
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,14 +193,13 @@ def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:
     matrices = []
     for name in MODELS:
         train_named_model(spark, data_dir, name, train)
-        scored = score_test(spark, name, test)
+        scored = score_test(spark, name, test, data_dir)
         matrices.append(scored.groupBy(F.lit(name).alias("model_name"), "actual_value", "predicted_value").agg(
             F.count(F.lit(1)).cast("bigint").alias("n")))
     matrix = matrices[0]
     for m in matrices[1:]:
         matrix = matrix.unionByName(m)
-    matrix = checkpointed(matrix)
-    publish_per_model(matrix, "model_confusion_matrix")
+    matrix = publish(matrix, "model_confusion_matrix", partition_by=["model_name"], source=data_dir)
     algo = spark.createDataFrame([(k, checked.get(k)) for k in MODELS], "model_name string, algorithm string")
     correct = matrix.groupBy("model_name").agg(
         F.coalesce(F.sum(F.when(F.col("actual_value") == F.col("predicted_value"), F.col("n"))), F.lit(0))
@@ -220,7 +209,7 @@ def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
         F.round(F.try_divide(F.coalesce("n_correct", F.lit(0)).cast("double"), F.lit(n_test)), 4).alias("accuracy"),
         F.try_divide(F.lit(float(majority)), F.lit(n_test)).alias("majority_share"))
-    return publish(table, "model_comparison", partitions=1)
+    return publish(table, "model_comparison", partitions=1, source=data_dir)
 
 
 def contact_impute_by_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.models import naive_bayes, registry
-from tablelens.models.settings import check_settings
+from tablelens.models.settings import check_settings, resolve
 from tablelens.plans import contact_rows, modelling
 
 
@@ -158,3 +158,42 @@ def test_pending_contacts_are_all_scored(spark, small_dir):
     assert sorted(r.contact_id for r in scored) == sorted(r.contact_id for r in pending.collect())
     assert all(r.model_name == "glm_model" and r.predicted_value in ("yes", "no") and 0.5 <= r.probability <= 1
                for r in scored)
+
+
+# Settings made up for the test: one model per problem, with what the check says and whether it can be trained.
+SETTINGS_CASES = [
+    ("fine", [("algo_name", "algo_naive_bayes"), ("prep_auto", "prep_auto_on")], [], True),
+    ("two_preps", [("algo_name", "algo_naive_bayes"), ("prep_auto", "prep_auto_on"), ("prep_auto", "prep_auto_off")],
+     ["conflicting_values"], True),
+    ("odd_name", [("algo_name", "algo_naive_bayes"), ("depth", "3")], ["unknown_setting"], True),
+    ("no_value", [("algo_name", "algo_naive_bayes"), ("prep_auto", None)], ["null_value"], True),
+    ("odd_prep", [("algo_name", "algo_naive_bayes"), ("prep_auto", "maybe")], ["unknown_value"], True),
+    ("two_algorithms", [("algo_name", "algo_naive_bayes"), ("algo_name", "algo_random_forests")], ["conflicting_values"], False),
+    ("odd_algorithm", [("algo_name", "algo_guess")], ["unknown_algorithm"], False),
+    ("no_algorithm", [("prep_auto", "prep_auto_off")], ["missing_algorithm"], False),
+]
+
+
+def test_only_a_missing_algorithm_bars_training(spark):
+    rows = [(model, name, value) for model, settings, _, _ in SETTINGS_CASES for name, value in settings]
+    table = spark.createDataFrame(rows, "model_name string, setting_name string, setting_value string")
+    found = {r.model_name: (r.problems, r.algorithm is not None) for r in check_settings(table).collect()}
+    assert found == {model: (problems, trains) for model, _, problems, trains in SETTINGS_CASES}
+    for model, _, problems, trains in SETTINGS_CASES:
+        if trains:
+            assert resolve(table, model)["problems"] == problems
+        else:
+            with pytest.raises(ValueError):
+                resolve(table, model)
+
+
+def test_models_and_tables_of_two_data_folders_stay_apart(spark, small_dir, odd_dir):
+    train, test = modelling.split_tables(spark, small_dir)
+    before = sorted(r.contact_id for r in test.collect())
+    modelling.train_named_model(spark, small_dir, "bayes_model", train)
+    scores = {r.contact_id: r.probability for r in modelling.score_test(spark, "bayes_model", test, small_dir).collect()}
+    other, _ = modelling.split_tables(spark, odd_dir)
+    modelling.train_named_model(spark, odd_dir, "bayes_model", other)
+    assert sorted(r.contact_id for r in test.collect()) == before  # the earlier frame still reads its own files
+    assert {r.contact_id: r.probability for r in modelling.score_test(spark, "bayes_model", test, small_dir).collect()} == scores
+    assert {r.contact_id: r.probability for r in modelling.score_test(spark, "bayes_model", test).collect()} != scores
