@@ -33,7 +33,8 @@ SIMILARITY = 0.8
 # 16 bands of 4 coordinates: a pair of similarity 0.8 shares a band in 9998 of 10000 cases.
 BANDS = 16
 BAND_ROWS = 4
-BLOCK_DOCUMENTS = 1024
+# Shingles of the documents that are compared with each other or another block in one task.
+BLOCK_SHINGLES = 1 << 19
 
 SEEDS = mix(np.arange(1, 4096, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -63,9 +64,8 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS
         latest *= 2
 
 
-def band_keys(text: str | None) -> list[int]:
-    """A signed 64-bit key for each band of the signature; none for a text without words."""
-    elements = np.unique(shingle_hashes(text))
+def band_keys(elements: np.ndarray) -> list[int]:
+    """A signed 64-bit key for each band of the signature of a shingle set; none for an empty set."""
     if not len(elements):
         return []
     rows = dart_signature(elements, np.ones(len(elements))).reshape(BANDS, BAND_ROWS)
@@ -123,19 +123,21 @@ def _classed_rows(documents: DataFrame) -> DataFrame:
         for batch in stream:
             texts = [text or "" for text in batch.column(2).to_pylist()]
             digests = [hashlib.md5(" ".join(t.lower().split()).encode(), usedforsecurity=False).digest() for t in texts]
+            sets = [np.unique(shingle_hashes(text)) for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(digests, pa.binary()),
-                 pa.array([band_keys(text) for text in texts], pa.list_(pa.int64()))], ["doc_id", "row_key", "digest", "bands"])
+                [*batch.columns[:2], pa.array(digests, pa.binary()), pa.array([band_keys(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "row_key", "digest", "bands", "shingles"])
 
     signed = checkpointed(documents.select("doc_id", row_key().alias("row_key"), "text").mapInArrow(
-        signatures, "doc_id long, row_key long, digest binary, bands array<long>"))
+        signatures, "doc_id long, row_key long, digest binary, bands array<long>, shingles long"))
     firsts = signed.groupBy("digest").agg(F.min("row_key").alias("first"))
     bands = signed.join(firsts.select(F.col("first").alias("row_key")), "row_key", "left_semi").select(
         "row_key", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("row_key").alias("hub"), F.max("row_key").alias("last")).where("hub < last")
     candidates = connected_components(bands.join(hubs, "band").select(F.col("row_key").alias("u"), F.col("hub").alias("v")))
 
-    links = _verified_links(documents, candidates)
+    sizes = signed.groupBy(F.col("row_key").alias("node")).agg(F.max("shingles").alias("shingles"))
+    links = _verified_links(documents, candidates.join(sizes, "node"))
     classes = connected_components(links).withColumnRenamed("node", "first")
     named = (signed.join(firsts, "digest").join(classes, "first", "left")
              .select("doc_id", "row_key", F.coalesce("component", "first").alias("class")))
@@ -156,7 +158,7 @@ def _verified_links(documents: DataFrame, candidates: DataFrame) -> DataFrame:
         group = linked_documents([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
         return pa.table({"u": nodes, "v": nodes[group]})
 
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    blocks = candidates.groupBy("component").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).alias("blocks"))
     placed = (candidates.join(blocks, "component")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -175,9 +177,10 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     kept = (_classed_rows(documents).where("doc_id <=> class_id").groupBy("class")
             .agg(F.min("doc_id").alias("_kept_id"), F.min("row_key").alias("_kept_key")))
-    keyed = documents.withColumn("_row_key", row_key())
-    same = (F.col("_row_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_row_key", "doc_id"]).select(*documents.columns)
+    # The documents travel in a struct, so none of their columns can clash with a name used here.
+    keyed = documents.select(F.struct(*documents.columns).alias("_row"), row_key().alias("_row_key"), F.col("doc_id").alias("_id"))
+    same = (F.col("_row_key") == F.col("_kept_key")) & F.col("_id").eqNullSafe(F.col("_kept_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["_row_key", "_id"]).select("_row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,9 +244,10 @@ def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     stops[run] - offsets[code][row], earliest[begins[run]])
 
 
-def cut_block(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
+def cut_block(texts: pa.Table, findings: pa.Table, bits: int, as_text: bool) -> pa.Table:
     """The block's documents without the bytes that earlier documents have.
 
+    With ``as_text`` the rest is decoded, without characters that a removed passage splits.
     ``again`` marks all but the first of equal rows.
     """
     block = read_block(texts, findings, bits)
@@ -269,10 +270,11 @@ def cut_block(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
         cut = gone[begin:end]
         removed.append(int(cut.sum()))
         spans.append(int(np.count_nonzero(cut[1:] & ~cut[:-1]) + (end > begin and cut[0])))
-        kept.append(block.data[begin:end][~cut].tobytes())
+        left = block.data[begin:end][~cut].tobytes()
+        kept.append(left.decode(errors="ignore") if as_text else left)
     sizes = np.diff(np.concatenate([[0], block.ends])) + block.copied
     return pa.table({"doc_id": block.doc_ids, "n_bytes": sizes, "n_removed": np.array(removed, np.int64) + block.copied,
-                     "n_spans": np.array(spans, np.int64) + (block.copied > 0), "kept": pa.array(kept, pa.binary()),
+                     "n_spans": np.array(spans, np.int64) + (block.copied > 0), "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
                      "row_key": block.row_keys, "again": np.diff(block.row_keys, prepend=~block.row_keys[:1]) == 0})
 
 
@@ -291,7 +293,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     return _cut_rows(documents).drop("row_key", "again")
 
 
-def _cut_rows(documents: DataFrame) -> DataFrame:
+def _cut_rows(documents: DataFrame, as_text: bool = False) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, bits = size // BLOCK_BYTES + 1, anchor_bits(size)
     texts = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
@@ -313,8 +315,8 @@ def _cut_rows(documents: DataFrame) -> DataFrame:
         lambda texts, found: block_passages(texts, found, bits), PASSAGES)
     copies = found.repartition("place").mapInArrow(earlier_copies, FINDINGS)
     cut = by_block.cogroup(shared.unionByName(copies).groupBy("block")).applyInArrow(
-        lambda texts, found: cut_block(texts, found, bits),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row_key long, again boolean")
+        lambda texts, found: cut_block(texts, found, bits, as_text),
+        f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}, row_key long, again boolean")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 
 
@@ -324,18 +326,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Characters that a removed passage splits go too, and so do documents of which nothing is left.
     ``n_chars``, if there is one, counts the characters left.
     """
-    def decode(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            texts = [kept.decode(errors="ignore") for kept in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["_doc_id", "_row_key", "text"])
-
-    left = _cut_rows(documents).where("not again and (n_removed = 0 or n_removed < n_bytes)").select("doc_id", "row_key", "kept")
-    texts = left.mapInArrow(decode, "_doc_id long, _row_key long, text string")
-    others = documents.withColumn("_own_key", row_key()).drop("text")
-    joined = others.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_own_key") == F.col("_row_key")))
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return joined.select(*documents.columns)
+    left = _cut_rows(documents, as_text=True).where("not again and (n_removed = 0 or n_removed < n_bytes)")
+    texts = left.select(F.struct("doc_id", "row_key", F.col("kept").alias("text")).alias("left"))
+    own = F.struct("doc_id", row_key().alias("row_key"), F.struct(*[c for c in documents.columns if c != "text"]).alias("others"))
+    # Both sides are structs, so no column of the documents can clash with a name used here.
+    joined = documents.select(own.alias("own")).join(
+        texts, F.col("own.doc_id").eqNullSafe(F.col("left.doc_id")) & (F.col("own.row_key") == F.col("left.row_key")))
+
+    def column(name: str) -> Column:
+        if name == "n_chars":
+            return F.length("left.text").cast(documents.schema[name].dataType)
+        return F.col("left.text") if name == "text" else F.col("own").getField("others").getField(name)
+
+    return joined.select(*[column(name).alias(name) for name in documents.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

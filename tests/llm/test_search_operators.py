@@ -3,7 +3,7 @@
 import numpy as np
 
 import corpus_pipeline
-from tablelens.llm import decontamination, near_duplicates, toxicity, vector_search
+from tablelens.llm import decontamination, near_duplicates, repeats, toxicity, vector_search
 from tablelens.llm.shingles import shingle_hashes
 
 random = np.random.default_rng(3)
@@ -15,7 +15,7 @@ def prose(n):
 
 
 def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
     texts = [None, "", "one two", "One  two", "three"]
     for _ in range(8):
         base = prose(120)
@@ -84,7 +84,7 @@ def test_dart_signatures_estimate_weighted_similarity():
 def test_repetition_inside_a_text_does_not_hide_a_near_copy():
     for _ in range(100):
         words = prose(200)
-        once, often = (set(near_duplicates.band_keys(" ".join(words * times))) for times in (1, 10))
+        once, often = (set(near_duplicates.band_keys(np.unique(shingle_hashes(" ".join(words * times))))) for times in (1, 10))
         assert once & often
 
 
@@ -139,3 +139,18 @@ def test_severity_on_held_out_texts():
     severity = over.sum(1)
     assert severity[grades == 3].mean() > severity[grades == 1].mean() + 1
     assert toxicity.fit(toxicity.WordTable.of([]), np.zeros(0, int)).score("any") == 0
+
+
+def test_stages_keep_columns_that_share_names_with_their_own(spark, tmp_path):
+    texts = [" ".join(prose(100)) for _ in range(3)]
+    rows = [(1, texts[0], 10, "a", 1), (2, texts[0] + " end", 11, None, 2), (3, texts[1], 12, "c", 3), (None, texts[2], 13, "d", 4)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _row_key long, `left` string, `class` int")
+    spark.createDataFrame([(0, texts[2])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = near_duplicates.without_near_duplicates(documents)
+    cut = repeats.remove_repeats(documents)
+    clean = corpus_pipeline.drop_leaks(spark, documents, str(tmp_path))
+    assert kept.columns == cut.columns == clean.columns == documents.columns
+    assert sorted(row._row_key for row in kept.collect()) == [10, 12, 13]
+    assert sorted((row._row_key, row.text) for row in cut.collect()) == [
+        (10, texts[0]), (11, " end"), (12, texts[1]), (13, texts[2])]
+    assert sorted(row["class"] for row in clean.collect()) == [1, 2, 3]
