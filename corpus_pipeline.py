@@ -19,6 +19,7 @@ from tablelens.llm.repeats import remove_repeats, row_key
 from tablelens.llm.text_encoding import tokenizer_file
 from tablelens.llm.toxicity import train, without_toxic
 from tablelens.session import workspace
+from tablelens.sources.store import stored
 from tablelens.sources.tables import read_table
 
 
@@ -39,10 +40,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = docs.withColumn("_row_key", row_key())  # ids may be null or repeated
-    texts = keyed.select(F.col("_row_key").alias("doc_id"), "text")
+    # Ids may be null or repeated, so rows are told apart by key; the struct keeps their columns from clashing with it.
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), row_key().alias("_row_key"))
+    texts = keyed.select(F.col("_row_key").alias("doc_id"), F.col("_row.text").alias("text"))
     leaks = contained_items(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_row_key")).distinct()
-    return keyed.join(leaks, "_row_key", "left_anti").select(*docs.columns)
+    return keyed.join(stored(leaks), "_row_key", "left_anti").select("_row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
