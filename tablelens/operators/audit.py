@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.columns import UNKNOWN, nan_to_null
 from ..session import checkpointed
 from .quantiles import medians_from_counts
+from .ranking import running_totals
 from .stattests import chi_square_from_cells, significance_label
 
 NUMERIC_AUDIT_SCHEMA = T.StructType([
@@ -53,8 +54,8 @@ def column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 
 
 def numeric_cells(df: DataFrame, columns: Sequence[str], target: str,
-                  rules: Mapping[str, str], default_rule: str) -> DataFrame:
-    """Counts per (column, value, target value), with the column's missing flag, checkpointed."""
+                  rules: Mapping[str, str], default_rule: str, by: Sequence[str] = ()) -> DataFrame:
+    """Counts per (by..., column, value, target value), with the column's missing flag, checkpointed."""
     items = []
     for i, c in enumerate(columns):
         v = nan_to_null(c)
@@ -65,27 +66,30 @@ def numeric_cells(df: DataFrame, columns: Sequence[str], target: str,
             v.alias("value"),
             (v.isNull() | F.coalesce(rule(v), F.lit(False))).alias("miss"),
         ))
-    long = df.select(F.col(target).alias("_y"), F.explode(F.array(*items)).alias("_i")).select("_y", "_i.*")
-    cells = long.groupBy("data_id", "col_name", "value", "miss", "_y").agg(F.count(F.lit(1)).alias("n"))
+    long = df.select(*by, F.col(target).alias("_y"), F.explode(F.array(*items)).alias("_i")).select(*by, "_y", "_i.*")
+    cells = long.groupBy(*by, "data_id", "col_name", "value", "miss", "_y").agg(F.count(F.lit(1)).alias("n"))
     return checkpointed(cells)
 
 
 def numeric_audit(df: DataFrame, columns: Sequence[str], target: str,
                   missing_rules: Mapping[str, str] | None = None,
                   default_rule: str = "negative", median_frame: DataFrame | None = None,
-                  unique_frame: DataFrame | None = None) -> DataFrame:
+                  unique_frame: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Numeric audit report: range, centre, distinct and missing counts, z-scores, chi-square.
 
     ``missing_rules`` maps a column to ``negative`` (values below 0 are missing),
     ``nonpositive`` (values at most 0) or ``none``; other columns use ``default_rule``.
     ``median_frame`` / ``unique_frame`` (data_id, median_val / unique_val) replace
     the exact median and distinct count, e.g. with approximate ones.
+
+    With ``by``, columns that are never NULL, every distinct combination of them gets a report of
+    its own, computed from its own rows only.
     """
-    spark = df.sparkSession
+    keys = [*by, "data_id"]
     rules = dict(missing_rules or {})
-    cells = numeric_cells(df, columns, target, rules, default_rule)
-    vcounts = cells.groupBy("data_id", "value", "miss").agg(F.sum("n").alias("n"))
-    base = vcounts.groupBy("data_id").agg(
+    cells = numeric_cells(df, columns, target, rules, default_rule, by)
+    vcounts = cells.groupBy(*keys, "value", "miss").agg(F.sum("n").alias("n"))
+    base = vcounts.groupBy(*keys).agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("_nv"),
         F.min("value").alias("min_val"),
         F.max("value").alias("max_val"),
@@ -94,37 +98,38 @@ def numeric_audit(df: DataFrame, columns: Sequence[str], target: str,
         F.count("value").cast("bigint").alias("unique_val"),
         F.coalesce(F.sum(F.when(F.col("miss"), F.col("n"))), F.lit(0)).cast("bigint").alias("null_values"),
     )
-    # one row per audited column: small by construction
-    base_b = F.broadcast(base.select("data_id", "mean_val", "_nv"))
-    m2 = vcounts.join(base_b, "data_id").groupBy("data_id").agg(
+    # one row per audited column is small by construction; with groups Spark decides
+    small = (lambda frame: frame) if by else F.broadcast
+    m2 = vcounts.join(small(base.select(*keys, "mean_val", "_nv")), keys).groupBy(*keys).agg(
         F.sum(F.col("n") * (F.col("value") - F.col("mean_val")) ** 2).alias("_m2"))
-    sd = base.join(m2, "data_id", "left").select(
-        "data_id", "mean_val",
+    sd = base.join(m2, keys, "left").select(
+        *keys, "mean_val",
         # rounding must not give a constant column a deviation
         F.when((F.col("_nv") >= 2) & (F.col("min_val") == F.col("max_val")), F.lit(0.0)).when(F.col("_nv") >= 2, F.sqrt(F.try_divide(F.col("_m2"), F.col("_nv") - 1))).alias("_sd"))
     z = F.try_divide(F.col("value") - F.col("mean_val"), F.col("_sd"))
-    outl = vcounts.join(F.broadcast(sd), "data_id").groupBy("data_id").agg(
+    outl = vcounts.join(small(sd), keys).groupBy(*keys).agg(
         F.coalesce(F.sum(F.when((F.col("_sd") > 0) & (F.abs(z) > 3), F.col("n"))), F.lit(0))
         .cast("bigint").alias("outliers"))
     if median_frame is None:
-        med = medians_from_counts(vcounts, ["data_id"]).select("data_id", F.col("median").alias("median_val"))
+        med = medians_from_counts(vcounts, keys).select(*keys, F.col("median").alias("median_val"))
     else:
         med = median_frame
-    chi = chi_square_from_cells(cells, ["data_id"], "value", "_y").select(
-        "data_id", F.col("chi_square").alias("chi_square_val"), "p_value")
+    chi = chi_square_from_cells(cells, keys, "value", "_y").select(
+        *keys, F.col("chi_square").alias("chi_square_val"), "p_value")
+    listed = cells.select(*keys, "col_name").distinct() if by else column_list(df.sparkSession, columns)
     report = (
-        column_list(spark, columns)
+        listed
         .join(base.drop("mean_val", "_nv") if unique_frame is None
-              else base.drop("mean_val", "_nv", "unique_val").join(unique_frame, "data_id", "left"),
-              "data_id", "left")
-        .join(sd, "data_id", "left")
-        .join(outl, "data_id", "left")
-        .join(med, "data_id", "left")
-        .join(chi, "data_id", "left")
+              else base.drop("mean_val", "_nv", "unique_val").join(unique_frame, keys, "left"),
+              keys, "left")
+        .join(sd, keys, "left")
+        .join(outl, keys, "left")
+        .join(med, keys, "left")
+        .join(chi, keys, "left")
     )
     sd_ok = F.col("_sd") > 0
     report = report.select(
-        "data_id", "col_name", "min_val", "max_val", "mean_val", "median_val",
+        *keys, "col_name", "min_val", "max_val", "mean_val", "median_val",
         F.coalesce(F.col("unique_val"), F.lit(0)).cast("bigint").alias("unique_val"),
         F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
         F.coalesce(F.col("null_values"), F.lit(0)).cast("bigint").alias("null_values"),
@@ -182,6 +187,31 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "col_name", "value", F.col("n").alias("n_rows"), F.try_divide(F.col("n"), F.col("_total")).alias("share"))
 
 
+def distribution_gaps(df: DataFrame, columns: Sequence[str], in_second: Column) -> DataFrame:
+    """How far each column's values differ between the rows where ``in_second`` is false and true.
+
+    Returns (col_name, n_first, n_second, distance).  NULL and NaN are left out.  For numbers the
+    distance is the largest gap between the two cumulative distributions, for strings half the sum
+    of the gaps between the shares of each value; NULL when a side has no values.  The source is
+    read once, and both distances come from running totals over distinct values.
+    """
+    types = dict(df.dtypes)
+    items = [F.struct(F.lit(c).alias("col_name"), F.lit(types[c] == "string").alias("is_text"),
+                      (F.lit(None).cast("double") if types[c] == "string" else nan_to_null(c)).alias("number"),
+                      (F.col(c) if types[c] == "string" else F.lit(None).cast("string")).alias("text")) for c in columns]
+    long = df.select(in_second.alias("_second"), F.explode(F.array(*items)).alias("_i")).select("_second", "_i.*")
+    counts = long.where("number is not null or text is not null").groupBy("col_name", "is_text", "number", "text").agg(
+        F.count(F.when(~F.col("_second"), 1)).alias("first"), F.count(F.when(F.col("_second"), 1)).alias("second"))
+    run = running_totals(counts, ["col_name"], ["number", "text"], ["first", "second"], total="_total")
+    share = lambda side, value: F.try_divide(value, F.col(f"{side}_total"))
+    up_to = F.abs(share("first", F.col("first_before") + F.col("first")) - share("second", F.col("second_before") + F.col("second")))
+    each = F.abs(share("first", F.col("first")) - share("second", F.col("second")))
+    per = run.groupBy("col_name").agg(F.sum("first").alias("n_first"), F.sum("second").alias("n_second"),
+                                      F.when(F.first("is_text"), F.sum(each) / 2).otherwise(F.max(up_to)).alias("distance"))
+    return column_list(df.sparkSession, columns).join(per, "col_name", "left").select(
+        "col_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_first", "n_second")], "distance")
+
+
 def frequency_extremes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Most and least frequent non-NULL value per column, ties to the smallest value."""
     counts = string_counts(df, columns).where(F.col("value").isNotNull())

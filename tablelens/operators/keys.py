@@ -39,6 +39,13 @@ def latest_per_key(df: DataFrame, key: str, arrival: str, prefer_present: str |
     )
 
 
+def latest_per_key_sql(relation: str, columns: Sequence[str], key: str, arrival: str, prefer_present: str) -> str:
+    """The rule of :func:`latest_per_key` as a SELECT over ``relation`` (SQL text), for use in views."""
+    rest = ", ".join(f"`{c}` ASC NULLS FIRST" for c in columns if c not in (key, arrival))
+    return (f"SELECT * EXCEPT (_version) FROM (SELECT *, row_number() OVER (PARTITION BY `{key}` ORDER BY `{arrival}` DESC, "
+            f"`{prefer_present}` IS NULL, {rest}) AS _version FROM {relation} WHERE `{key}` IS NOT NULL) WHERE _version = 1")
+
+
 def key_violations(df: DataFrame, key: str) -> DataFrame:
     """Key values held by two or more rows, plus the NULL key if present.
 

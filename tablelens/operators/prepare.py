@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import UNKNOWN, nan_to_null
@@ -20,6 +20,17 @@ def unknown_to_null(df: DataFrame, columns: Sequence[str], sentinel: str = UNKNO
     ])
 
 
+def standard_value(value: Column, legal: Sequence[str]) -> Column:
+    """The legal value that ``value`` spells when case and outer white space of any kind don't count, else NULL."""
+    plain = F.lower(F.regexp_replace(value, r"(?U)^\s+|\s+\z", ""))
+    return F.when(plain.isin(list(legal)), plain)
+
+
+def standardised(df: DataFrame, legal: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``df`` with every column named in ``legal`` brought to its legal values; nothing else changes."""
+    return df.withColumns({c: standard_value(F.col(c), values) for c, values in legal.items()})
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str], sentinel: str = UNKNOWN) -> DataFrame:
     """Keep rows where none of ``columns`` is NULL or exactly the sentinel."""
     cond = F.lit(True)

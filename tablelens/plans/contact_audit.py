@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
@@ -10,6 +10,7 @@ from ..operators import audit
 from ..sources.store import publish
 from ..sources.tables import (CONTACT_CATEGORICAL, CONTACT_MISSING_RULES, CONTACT_NUMERIC,
                               CONTACT_TARGET, read_table)
+from .contact_rows import current_contacts
 
 
 def contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,28 @@ def contact_numeric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(report, "contact_numeric_audit", partitions=1, source=data_dir)
 
 
+def utc_day(at: str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(at) / 86_400_000_000).cast("int"))
+
+
+def contact_numeric_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric audit of each calendar month of the calls by itself, published as a report."""
+    rows = contacts(spark, data_dir).withColumn("contact_month", F.trunc(utc_day("contact_ts"), "month"))
+    report = audit.numeric_audit(rows, CONTACT_NUMERIC, CONTACT_TARGET, CONTACT_MISSING_RULES, default_rule="negative",
+                                 by=["contact_month"])
+    return publish(report, "contact_numeric_audit_by_month", partitions=1, source=data_dir)
+
+
+def contact_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the contacts with a pending outcome differ from the others in each model input."""
+    from ..sources.tables import CONTACT_INPUTS
+
+    current = current_contacts(contacts(spark, data_dir))
+    gaps = audit.distribution_gaps(current, CONTACT_INPUTS, F.col(CONTACT_TARGET).isNull())
+    return gaps.withColumnsRenamed({"n_first": "n_known", "n_second": "n_pending"})
+
+
 def contact_categorical_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical audit of the eleven contact categories, the outcome included."""
     report = audit.categorical_audit(contacts(spark, data_dir), CONTACT_CATEGORICAL)

@@ -117,6 +117,31 @@ def exam_next_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
                       "lead_ethnicity", "lead_average_score")
 
 
+def exam_ordered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four ranking reports as numbered lines, in the order in which they are read.
+
+    Each report is written to its own folder (``report=<name>``), whose files in name order hold
+    its lines in order.
+    """
+    reports = [
+        ("math_rank", exam_math_rank_by_education, "math_score", "score_rank"),
+        ("writing_dense_rank", exam_writing_dense_rank, "writing_score", "score_rank"),
+        ("writing_percent_rank", exam_writing_percent_rank, "writing_score", "percent_rank"),
+        ("next_by_average", exam_next_by_average, "average_score", "lead_average_score"),
+    ]
+    lines = None
+    for name, job, score, result in reports:
+        rows = job(spark, data_dir).select(F.lit(name).alias("report"), EDUCATION, "student_id", F.col(score).cast("double").alias("score"),
+                                           F.col(result).cast("double").alias("result"))
+        lines = rows if lines is None else lines.unionByName(rows)
+    # the best score first, but for the report of who comes next, which climbs
+    level = F.when(F.col("report") == "next_by_average", F.col("result")).otherwise(-F.col("score"))
+    order = [F.col(EDUCATION).asc_nulls_last(), level.asc_nulls_last(), F.col("student_id").asc_nulls_last(), F.col("result").asc_nulls_last()]
+    numbered = ranking.positions_within_groups(lines, ["report"], order, pos_col="line_no").select("report", "line_no", *lines.columns[1:])
+    written = publish(numbered.orderBy("report", "line_no"), "exam_reports", partition_by=["report"], source=data_dir)
+    return written.select(*numbered.columns).orderBy("report", "line_no")
+
+
 def exam_top3_math_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best math results per education level."""
     df = exams(spark, data_dir).where(F.col("math_score").isNotNull()).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ MODELS = {
 def feature_columns(schema) -> tuple[list[str], list[str]]:
     """The model inputs split into numeric and categorical columns by their type."""
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    numeric = [c for c in CONTACT_INPUTS if types[c] != "string"]
-    categorical = [c for c in CONTACT_INPUTS if types[c] == "string"]
+    numeric = [c for c in CONTACT_INPUTS if types.get(c, "string") != "string"]
+    categorical = [c for c in CONTACT_INPUTS if types.get(c) == "string"]
     return numeric, categorical
 
 
@@ -46,9 +48,9 @@ def model_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attributes(spark, CONTACT_INPUTS, numeric, CONTACT_TARGET)
 
 
-def saved_model_attributes(spark: SparkSession, model_name: str) -> DataFrame:
+def saved_model_attributes(spark: SparkSession, model_name: str, source: str | None = None) -> DataFrame:
     """The attributes that the saved model ``model_name`` was trained on; KeyError if it was never saved."""
-    meta = registry.load_meta(spark, model_name)
+    meta = registry.load_meta(spark, model_name, source)
     inputs = [name for name, _ in meta["training_schema"] if name in meta["numeric"] + meta["categorical"]]
     return _attributes(spark, inputs, meta["numeric"], meta["target"])
 
@@ -77,25 +79,28 @@ def usable_settings(spark: SparkSession, data_dir: str, name: str) -> dict:
 
 def train_named_model(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> dict:
     """Fit model ``name`` with its settings on ``train`` and save it under that name."""
-    checked = usable_settings(spark, data_dir, name)
-    expected = checked["algorithm"]
-    numeric, categorical = feature_columns(train.schema)
+    return fit_and_save(name, usable_settings(spark, data_dir, name), train, data_dir)
+
+
+def fit_and_save(name: str, checked: dict, train: DataFrame, source: str, inputs: Sequence[str] = CONTACT_INPUTS,
+                 case_id: str = CASE_ID) -> dict:
+    """Fit the algorithm of the ``checked`` settings on the labelled rows of ``train`` and save it as ``name``."""
+    algorithm, prep_auto = checked["algorithm"], bool(checked["prep_auto"])
+    numeric, categorical = ([c for c in columns if c in inputs] for columns in feature_columns(train.schema))
     labelled = train.where(F.col(CONTACT_TARGET).isin(POSITIVE, NEGATIVE)).withColumn(
-        "label", (F.col(CONTACT_TARGET) == POSITIVE).cast("double"))
-    labelled = labelled.persist()
+        "label", (F.col(CONTACT_TARGET) == POSITIVE).cast("double")).persist()
     try:
-        if expected == classifiers.BAYES:
+        if algorithm == classifiers.BAYES:
             model = naive_bayes.fit(labelled, numeric, categorical, CONTACT_TARGET)
         else:
-            model = classifiers.fit(labelled, expected, bool(checked["prep_auto"]), numeric, categorical,
-                                    key=CASE_ID)
+            model = classifiers.fit(labelled, algorithm, prep_auto, numeric, categorical, key=case_id)
         meta = {
-            "algorithm": expected, "prep_auto": bool(checked["prep_auto"]), "problems": checked["problems"],
-            "case_id": CASE_ID, "target": CONTACT_TARGET, "positive": POSITIVE, "negative": NEGATIVE,
+            "algorithm": algorithm, "prep_auto": prep_auto, "problems": checked["problems"],
+            "case_id": case_id, "target": CONTACT_TARGET, "positive": POSITIVE, "negative": NEGATIVE,
             "numeric": numeric, "categorical": categorical,
             "training_schema": [[f.name, f.dataType.simpleString()] for f in train.schema.fields],
         }
-        registry.save(spark, name, meta, model, source=data_dir)
+        registry.save(train.sparkSession, name, meta, model, source=source)
     finally:
         labelled.unpersist()
     return meta
@@ -140,7 +145,11 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_scoring_view(contacts: DataFrame, model_name: str, view_name: str) -> DataFrame:
-    """Name a view that scores ``contacts`` with the saved model ``model_name`` whenever it is queried."""
+    """Name a view that scores ``contacts`` with the saved model ``model_name`` whenever it is queried.
+
+    The view reads the files that ``contacts`` had when it was made; ``spark.catalog.refreshTable``
+    adds later ones.  :func:`model_reports.create_live_view` needs no refresh.
+    """
     scored = registry.SavedModel(contacts.sparkSession, model_name).score(contacts, keep=[CASE_ID])
     scored.createOrReplaceTempView(view_name)
     return contacts.sparkSession.table(view_name)

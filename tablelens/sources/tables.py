@@ -23,6 +23,24 @@ CONTACT_CATEGORICAL = [
     "contact", "month", "day_of_week", "poutcome", "y",
 ]
 
+# The documented values of each category.
+_ANSWERS = ["no", "yes", "unknown"]
+CATEGORY_VALUES = {
+    "job": ["admin.", "blue-collar", "entrepreneur", "housemaid", "management", "retired", "self-employed", "services",
+            "student", "technician", "unemployed", "unknown"],
+    "marital": ["divorced", "married", "single", "unknown"],
+    "education": ["basic.4y", "basic.6y", "basic.9y", "high.school", "illiterate", "professional.course",
+                  "university.degree", "unknown"],
+    "credit_default": _ANSWERS,
+    "housing": _ANSWERS,
+    "loan": _ANSWERS,
+    "contact": ["cellular", "telephone"],
+    "month": ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"],
+    "day_of_week": ["mon", "tue", "wed", "thu", "fri"],
+    "poutcome": ["failure", "nonexistent", "success"],
+    "y": ["no", "yes"],
+}
+
 # The ten categories that describe a client or a call (the outcome excluded).
 CONTACT_CATEGORIES = CONTACT_CATEGORICAL[:-1]
 
