@@ -7,8 +7,10 @@ strings are found through sorted suffixes, in steps that each keep one task smal
    windows have equal anchors, wherever they are, and neighbouring windows mostly share one.
 2. Only anchors that occur in several documents matter.  The runs of windows that belong to them
    (passages of about 60 bytes) are brought together by anchor.
-3. There, all suffixes of the passages are sorted by their first 50 bytes, ties in document order.
-   The first suffix of a tie is the earliest copy, which stays.
+3. There, all suffixes of the passages are sorted by their first 50 bytes.  For each suffix the
+   nearest ones before and after it that belong to an earlier document give its longest previous
+   factor: the longest beginning that an earlier document also has.  Where that reaches 50 bytes,
+   the later copy goes and the first one stays.
 
 Exact copies of earlier documents go as a whole and take no part in these steps.
 
@@ -197,6 +199,37 @@ def block_passages(texts: pa.Table, findings: pa.Table, bits: int) -> pa.Table:
                      "first_doc": block.doc_ids[first], "last_doc": block.doc_ids[last]})
 
 
+def previous_factors(owner: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest previous factor of every suffix, and the suffix that it is shared with.
+
+    Suffixes are given in sorted order by their ``owner`` and by the length of the beginning that
+    each has in ``common`` with the suffix before it.  The nearest suffixes before and after one
+    that have a smaller owner share more with it than all others of smaller owners do.  Suffixes
+    without a previous factor have length 0 and name themselves.
+    """
+    def nearest_smaller(owner: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, shared = np.arange(len(owner)) - 1, common.copy()
+        open_ = np.flatnonzero(shared > 0)
+        while True:  # jump over what earlier jumps have skipped, so steps double
+            open_ = open_[owner[at[open_]] >= owner[open_]]
+            if not len(open_):
+                return at, shared
+            over = at[open_]
+            jump, left = at[over], np.minimum(shared[open_], shared[over])
+            at[open_], shared[open_] = jump, left
+            open_ = open_[left > 0]
+
+    if not len(owner):
+        return common, np.arange(0)
+    common = np.concatenate([[0], common[1:]])
+    before, shared_before = nearest_smaller(owner, common)
+    after, shared_after = nearest_smaller(owner[::-1], np.concatenate([[0], common[:0:-1]]))
+    after, shared_after = len(owner) - 1 - after[::-1], shared_after[::-1]
+    length = np.maximum(shared_before, shared_after)
+    source = np.where(shared_before >= shared_after, before, after)
+    return length, np.where(length > 0, source, np.arange(len(owner)))
+
+
 def earliest_copies(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of ``texts``, end to end, the smallest document that has it.
 
@@ -208,12 +241,20 @@ def earliest_copies(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, n
     starts = np.arange(offsets[-1]) + np.repeat(np.arange(len(texts)) * (LENGTH - 1), windows)
     data = np.frombuffer(b"".join(texts), np.uint8)
     suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts].view(f"S{LENGTH}").ravel()
-    owner = np.repeat(docs, windows)
-    order = np.lexsort((owner, suffixes))
+    earliest = np.repeat(docs, windows)
+    order = np.argsort(suffixes, kind="stable")
     ordered = suffixes[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])  # common prefix below 50 bytes
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = owner[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    # Only suffixes that share all their bytes with a neighbour can have a previous factor of full length.
+    tied = np.flatnonzero(same[:-1] | same[1:])
+    order = order[tied]
+    _, source = previous_factors(earliest[order], same[tied] * LENGTH)
+    while True:  # the earlier copy may have an earlier one itself
+        further = source[source]
+        if np.array_equal(further, source):
+            break
+        source = further
+    earliest[order] = earliest[order][source]
     return earliest, offsets
 
 
