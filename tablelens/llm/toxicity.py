@@ -23,9 +23,8 @@ from ..sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 
-# Labelled texts used for fitting, per label, and the longest text (in bytes) among them.
+# Labelled texts used for fitting, per label.
 SAMPLE_PER_LABEL = 2000
-SAMPLE_TEXT_BYTES = 50_000
 # Words in fewer sampled texts than this get no weight.
 LEAST_TEXTS = 5
 BEGINNING = 4
@@ -175,7 +174,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
     for toxic in (0, 1):
         part = marked.where(F.col("toxic") == toxic).orderBy(order, "doc_id").limit(per_label)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = (documents.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).select("doc_id", "text")
+    rows = (documents.where(F.octet_length("text") > 0).select("doc_id", "text")
             .join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").orderBy("doc_id", "text")
             .select("text", "toxic"))
     toxic: list[bool] = []
