@@ -34,6 +34,9 @@ DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCUMENTS = 1000
 DICTIONARY_TEXT_BYTES = 20_000
 
+# Stands for a missing doc_id in the store.
+NO_ID = (1 << 63) - 1
+
 SEGMENTS = ("shard int, segment int, start_in_shard long, n_tokens long, dictionary_sha256 string, "
             "doc_ids binary, ends binary, frames binary")
 
@@ -71,9 +74,9 @@ def write_token_store(documents: DataFrame, path: str, vocabulary: str, end_id:
     """Encode every whole text, append ``end_id`` and write the store; returns the dictionary.
 
     ``documents`` has doc_id and text; null text counts as empty and is stored as ``end_id``
-    alone.  Rows with equal doc_id are all stored, in order of their text.
+    alone.  Rows with equal doc_id are all stored, in order of their text, and rows without one last.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     dictionary = train_dictionary(rows, vocabulary, end_id)
     digest = hashlib.sha256(dictionary).hexdigest()
 
@@ -146,7 +149,7 @@ def read_token_store(spark: SparkSession, path: str, dictionary: bytes) -> DataF
     before = totals.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
     rows = table.mapInArrow(documents, "shard int, doc_id long, start long, n_tokens long, ids_crc32 long")
     return rows.join(F.broadcast(before), "shard").select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def read_document(spark: SparkSession, path: str, dictionary: bytes, doc_id: int) -> list[int] | None:

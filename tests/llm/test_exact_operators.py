@@ -156,3 +156,25 @@ def test_empty_tables(spark):
     assert packing.pack(packing.token_pieces(empty, tokenizer_file("byte_bpe_50k.json"), 0)).count() == 0
     assert token_counts.count_tokens(empty, tokenizer_file("piece_bpe_32k.model")).count() == 0
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_longest_previous_factors_equal_brute_force():
+    random = np.random.default_rng(2)
+    shared = lambda a, b: next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    for _ in range(60):
+        suffixes = sorted("".join(random.choice(["a", "b"], random.integers(1, 9))) for _ in range(random.integers(0, 40)))
+        owner = random.integers(0, 12, len(suffixes))
+        common = np.array([0, *(shared(a, b) for a, b in zip(suffixes, suffixes[1:], strict=False))][:len(suffixes)], int)
+        length, source = repeats.previous_factors(owner, common)
+        for i, suffix in enumerate(suffixes):
+            assert length[i] == max((shared(suffix, suffixes[j]) for j in range(len(suffixes)) if owner[j] < owner[i]), default=0)
+            assert source[i] == i if not length[i] else owner[source[i]] < owner[i] and shared(suffix, suffixes[source[i]]) == length[i]
+
+
+def test_token_store_rows_without_an_id(spark, tmp_path):
+    rows = [(None, "no id"), (2, "two"), (None, None), (1, "one")]
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    for name, table in (("rows", spark.createDataFrame(rows, "doc_id long, text string")), ("none", spark.createDataFrame([], "doc_id long, text string"))):
+        dictionary = token_store.write_token_store(table, str(tmp_path / name), vocabulary, 1)
+        found = token_store.read_token_store(spark, str(tmp_path / name), dictionary).orderBy("start").collect()
+        assert [row.doc_id for row in found] == ([1, 2, None, None] if name == "rows" else [])
