@@ -36,6 +36,9 @@ from .shingles import mix
 LENGTH = 50
 ANCHOR = 24
 BLOCK_BYTES = 4 << 20
+# Bytes of passages that are searched for copies at a time, and windows that are sorted at a time.
+SEARCH_BYTES = 1 << 20
+SORTED_WINDOWS = 1 << 18
 # Windows of an anchor in more blocks than this are dealt out one by one, by their own hash.
 COMMON_BLOCKS = 2000
 LAST_ID = (1 << 63) - 1
@@ -230,6 +233,16 @@ def previous_factors(owner: np.ndarray, common: np.ndarray) -> tuple[np.ndarray,
     return length, np.where(length > 0, source, np.arange(len(owner)))
 
 
+def _distinct_windows(data: np.ndarray, starts: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first of equal windows in each text, by 64-bit hash, which of these each window equals, and their hashes."""
+    hashes = np.empty(len(data) - LENGTH + 1, np.uint64)
+    for at in range(0, len(hashes), SORTED_WINDOWS):
+        hashes[at:at + SORTED_WINDOWS] = mix(window_hashes(data[at:at + SORTED_WINDOWS + LENGTH - 1], LENGTH))
+    hashes = hashes[starts]
+    _, first, same = np.unique(mix(hashes + text.astype(np.uint64)), return_index=True, return_inverse=True)
+    return first, same, hashes[first]
+
+
 def earliest_copies(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of ``texts``, end to end, the smallest document that has it.
 
@@ -240,22 +253,30 @@ def earliest_copies(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, n
     offsets = np.concatenate([[0], np.cumsum(windows)])
     starts = np.arange(offsets[-1]) + np.repeat(np.arange(len(texts)) * (LENGTH - 1), windows)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts].view(f"S{LENGTH}").ravel()
-    earliest = np.repeat(docs, windows)
-    order = np.argsort(suffixes, kind="stable")
-    ordered = suffixes[order]
-    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
-    # Only suffixes that share all their bytes with a neighbour can have a previous factor of full length.
-    tied = np.flatnonzero(same[:-1] | same[1:])
-    order = order[tied]
-    _, source = previous_factors(earliest[order], same[tied] * LENGTH)
-    while True:  # the earlier copy may have an earlier one itself
-        further = source[source]
-        if np.array_equal(further, source):
-            break
-        source = further
-    earliest[order] = earliest[order][source]
-    return earliest, offsets
+    views = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    earliest, same_as = np.repeat(docs, windows), None
+    parts = 1 + len(starts) // SORTED_WINDOWS
+    if parts > 1:
+        # A text that repeats itself is searched once, and parts by hash one after the other, as equal windows share theirs.
+        first, same_as, hashes = _distinct_windows(data, starts, np.repeat(np.arange(len(texts)), windows))
+        starts, earliest, part = starts[first], earliest[first], hashes % np.uint64(parts)
+    for number in range(parts):
+        chosen = np.arange(len(starts)) if parts == 1 else np.flatnonzero(part == number)
+        suffixes = views[starts[chosen]].view(f"S{LENGTH}").ravel()
+        order = np.argsort(suffixes, kind="stable")
+        ordered = suffixes[order]
+        same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+        # Only suffixes that share all their bytes with a neighbour can have a previous factor of full length.
+        tied = np.flatnonzero(same[:-1] | same[1:]) if len(order) else order
+        order = chosen[order[tied]]
+        _, source = previous_factors(earliest[order], same[tied] * LENGTH)
+        while True:  # the earlier copy may have an earlier one itself
+            further = source[source]
+            if np.array_equal(further, source):
+                break
+            source = further
+        earliest[order] = earliest[order][source]
+    return earliest if same_as is None else earliest[same_as], offsets
 
 
 def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +284,17 @@ def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     batches = [batch for batch in stream if len(batch)]
     if not batches:
         return
-    table = pa.Table.from_batches(batches)
+    table = pa.Table.from_batches(batches).sort_by("place")
+    places = table["place"].to_numpy()
+    ends = np.concatenate([np.flatnonzero(places[1:] != places[:-1]) + 1, [len(places)]])
+    share = np.cumsum(pc.binary_length(table["passage"]).to_numpy())[ends - 1] // SEARCH_BYTES
+    begin = 0
+    for end in ends[np.concatenate([share[1:] != share[:-1], [True]])].tolist():
+        yield from _copies_at_places(table.slice(begin, end - begin))
+        begin = end
+
+
+def _copies_at_places(table: pa.Table) -> Iterator[pa.RecordBatch]:
     coded = table["passage"].combine_chunks().dictionary_encode()
     code = coded.indices.to_numpy()
     first = np.full(len(coded.dictionary), LAST_ID)
@@ -277,12 +308,16 @@ def earlier_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     stops = np.concatenate([begins[1:], [len(earliest)]])
     runs = np.searchsorted(begins, offsets)
     count = np.diff(runs)[code]
-    row = np.repeat(np.arange(len(code)), count)
-    run = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + runs[code][row]
-    kept = earliest[begins[run]] < table["last_doc"].to_numpy()[row]
-    row, run = row[kept], run[kept]
-    yield _findings(table["block"].to_numpy()[row], table["number"].to_numpy()[row], begins[run] - offsets[code][row],
-                    stops[run] - offsets[code][row], earliest[begins[run]])
+    share = np.cumsum(count) // SORTED_WINDOWS
+    ends = np.flatnonzero(np.concatenate([share[1:] != share[:-1], [True]])) + 1
+    last, block, passage = (table[name].to_numpy() for name in ("last_doc", "block", "number"))
+    for low, high in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+        own = count[low:high]
+        row = np.repeat(np.arange(low, high), own)
+        run = np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own) + runs[code[row]]
+        kept = earliest[begins[run]] < last[row]
+        row, run = row[kept], run[kept]
+        yield _findings(block[row], passage[row], begins[run] - offsets[code[row]], stops[run] - offsets[code[row]], earliest[begins[run]])
 
 
 def cut_block(texts: pa.Table, findings: pa.Table, bits: int, as_text: bool) -> pa.Table:

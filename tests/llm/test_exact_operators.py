@@ -109,6 +109,8 @@ def test_chat_digests(spark):
 
 def test_repeats_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(repeats, "SORTED_WINDOWS", 40)
+    monkeypatch.setattr(repeats, "SEARCH_BYTES", 200)
     monkeypatch.setattr(repeats, "COMMON_BLOCKS", 3)
     random = np.random.default_rng(5)
     passages = ["".join(random.choice(list("ab\u00e9 "), 90)) for _ in range(6)]
