@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import keys, prepare, ranking, sampling, summaries
 from ..operators.stattests import one_way_anova
-from ..session import checkpointed
-from ..sources.store import publish
+from ..session import checkpointed, workspace
+from ..sources.keyed import KeyedStore
+from ..sources.store import new_version, publish
 from ..sources.tables import CONTACT_CATEGORIES, CONTACT_NUMERIC, read_table
 
 # Seed and share of the repeatable training / test split.
@@ -27,15 +29,21 @@ def current_contacts(raw: DataFrame) -> DataFrame:
     return keys.latest_per_key(raw, "contact_id", "loaded_ts", prefer_present="y")
 
 
+def contact_table(spark: SparkSession, root: str, schema: StructType) -> KeyedStore:
+    """The stored table of current contacts at ``root``, to which deliveries are upserted as they come."""
+    return KeyedStore(spark, root, schema, "contact_id", current_contacts)
+
+
 def contact_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge re-deliveries into one current row per contact and publish the keyed table.
+    """Upsert all deliveries into a new keyed contact table and return its one current row per contact.
 
     The merge rule is a total order, so the table is the same whether the records are
-    merged at once or batch by batch (see the streaming upsert), and rerunning it
-    with the same input changes nothing.
+    merged at once or batch by batch, and merging the same input again changes nothing.
     """
-    current = current_contacts(contacts(spark, data_dir))
-    return publish(current.repartition("contact_id"), "contacts_current", source=data_dir)
+    delivered = contacts(spark, data_dir)
+    table = contact_table(spark, new_version(workspace(spark, "keyed", "contacts_current")), delivered.schema)
+    table.upsert(delivered)
+    return table.read()
 
 
 def contact_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

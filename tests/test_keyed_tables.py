@@ -1,5 +1,8 @@
 """Keyed stream tables: replays, later batches and compaction, on rows made up for the test."""
 
+from pyspark.sql import functions as F
+
+from tablelens.plans import contact_rows
 from tablelens.streaming.jobs import running_table
 from tablelens.streaming.sinks import BatchAppendTable
 
@@ -26,3 +29,26 @@ def test_later_batches_replace_keys_and_replays_change_nothing(spark, tmp_path):
     compact.write(spark.createDataFrame(batches[2], SCHEMA), 2)
     compact.write(spark.createDataFrame([("b", 9)], SCHEMA), 3)
     assert rows(compact) == [("a", 2), ("b", 9), (None, 6)]
+
+
+def test_upserts_of_any_batches_give_the_same_contacts(spark, odd_dir, tmp_path):
+    raw = contact_rows.contacts(spark, odd_dir)
+    want = contact_rows.current_contacts(raw)
+    table = contact_rows.contact_table(spark, str(tmp_path / "contacts"), raw.schema)
+    assert table.read().count() == 0
+    part = F.pmod(F.xxhash64("loaded_ts", "contact_id"), F.lit(3))
+    for number in (2, 0, 1, 1):  # out of order, and one batch twice
+        table.upsert(raw.where(part == number))
+    assert table.read().exceptAll(want).count() == want.exceptAll(table.read()).count() == 0
+
+
+def test_an_upsert_rewrites_only_its_buckets(spark, odd_dir, tmp_path):
+    raw = contact_rows.contacts(spark, odd_dir)
+    table = contact_rows.contact_table(spark, str(tmp_path / "contacts"), raw.schema)
+    table.upsert(raw)
+    before, files = table.read(), set(table.read().inputFiles())
+    one = raw.where("contact_id is not null").orderBy("contact_id").limit(1)
+    table.upsert(one.withColumn("loaded_ts", F.lit("2031-01-01").cast("timestamp")).withColumn("age", F.lit(77)))
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert table.read().where("age = 77 and year(loaded_ts) = 2031").count() == 1
+    assert before.where("year(loaded_ts) = 2031").count() == 0  # an earlier frame still reads the earlier table
