@@ -25,12 +25,7 @@ def latest_per_key(df: DataFrame, key: str, arrival: str, prefer_present: str |
     A key holds only its few versions, so the window over it is small; one shuffle on
     the key and one sort pick the winners.
     """
-    others = [c for c in df.columns if c not in (key, arrival)]
-    order = [F.col(arrival).desc()]
-    if prefer_present:
-        order.append(F.col(prefer_present).isNull().asc())
-    order += [F.col(c).asc_nulls_first() for c in others]
-    versions = Window.partitionBy(key).orderBy(*order)
+    versions = Window.partitionBy(key).orderBy(F.col(arrival).desc(), *_preference(df, key, arrival, prefer_present))
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_version", F.row_number().over(versions))
@@ -39,6 +34,29 @@ def latest_per_key(df: DataFrame, key: str, arrival: str, prefer_present: str |
     )
 
 
+def _preference(df: DataFrame, key: str, arrival: str, prefer_present: str | None) -> list[Column]:
+    """The order of rows that are tied on arrival, the winner first."""
+    others = [F.col(c).asc_nulls_first() for c in df.columns if c not in (key, arrival)]
+    return ([F.col(prefer_present).isNull().asc()] if prefer_present else []) + others
+
+
+def versions_per_key(df: DataFrame, key: str, arrival: str, prefer_present: str | None = None,
+                     until: str = "until") -> DataFrame:
+    """Everything that :func:`latest_per_key` has returned over time: one row per non-NULL ``key`` and arrival.
+
+    ``until`` is the arrival that replaced the row, NULL if it is still the latest.
+    """
+    tied = Window.partitionBy(key, arrival).orderBy(*_preference(df, key, arrival, prefer_present))
+    return (
+        df.where(F.col(key).isNotNull())
+        .repartition(key)
+        .withColumn("_version", F.row_number().over(tied))
+        .where(F.col("_version") == 1)
+        .drop("_version")
+        .withColumn(until, F.lead(arrival).over(Window.partitionBy(key).orderBy(arrival)))
+    )
+
+
 def latest_per_key_sql(relation: str, columns: Sequence[str], key: str, arrival: str, prefer_present: str) -> str:
     """The rule of :func:`latest_per_key` as a SELECT over ``relation`` (SQL text), for use in views."""
     rest = ", ".join(f"`{c}` ASC NULLS FIRST" for c in columns if c not in (key, arrival))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators import keys, prepare, ranking, sampling, summaries
+from ..operators import history, keys, prepare, ranking, sampling, summaries
 from ..operators.stattests import one_way_anova
 from ..session import checkpointed, workspace
 from ..sources.keyed import KeyedStore
@@ -17,6 +17,9 @@ from ..sources.tables import CONTACT_CATEGORIES, CONTACT_NUMERIC, read_table
 SPLIT_SEED = 124
 TRAIN_FRACTION = 0.5
 
+# The client id shared by all callers who could not be identified.
+UNIDENTIFIED_CLIENT = 700_000_000_001
+
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
@@ -181,3 +184,25 @@ def client_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("contact_ts").alias("first_contact_ts"),
         F.max("contact_ts").alias("last_contact_ts"),
     ).withColumn("yes_rate", F.try_divide(F.col("n_yes").cast("double"), F.col("n_known")))
+
+
+def client_history_before_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current contact, what was known of the client's other contacts when the call began.
+
+    Known is what had arrived by then: an outcome that was delivered after the call doesn't count,
+    and a later correction doesn't change what the bank went by.  Contacts under the placeholder
+    number for unknown clients have no history; they keep their rows.
+    """
+    versions = checkpointed(keys.versions_per_key(contacts(spark, data_dir), "contact_id", "loaded_ts", prefer_present="y")
+                            .select("contact_id", "client_id", "contact_ts", "loaded_ts", "until",
+                                    F.lit(1).cast("long").alias("n_earlier"),
+                                    F.coalesce(F.col("y") == "yes", F.lit(False)).cast("long").alias("n_earlier_yes"),
+                                    F.coalesce(F.col("y") == "no", F.lit(False)).cast("long").alias("n_earlier_no")))
+    calls = versions.where("until is null").select("contact_id", "client_id", "contact_ts")
+    nobody = F.col("client_id") == UNIDENTIFIED_CLIENT
+    counts = ["n_earlier", "n_earlier_yes", "n_earlier_no"]
+    known = history.known_at(calls.where(~nobody), versions.where(~nobody).withColumnRenamed("contact_ts", "last_ts"),
+                             "client_id", "contact_id", "contact_ts", "loaded_ts", "until", counts, ["last_ts"])
+    days = (F.unix_micros("contact_ts") - F.unix_micros("last_ts")).cast("double") / 86_400_000_000.0
+    columns = ["contact_id", "client_id", "contact_ts", *counts]
+    return known.select(*columns, days.alias("days_since_last")).unionByName(calls.where(nobody), allowMissingColumns=True)
