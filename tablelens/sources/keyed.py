@@ -36,7 +36,7 @@ class KeyedStore:
         version = current_version(self.spark, self.root)
         if version is None:
             return {}
-        rows = self.spark.read.parquet(f"{version}/folders").collect()
+        rows = self.spark.read.parquet(f"{version}/buckets").collect()
         self.buckets = rows[0].buckets if rows else self.buckets
         return {row.bucket: row.folder for row in rows}
 
@@ -49,16 +49,17 @@ class KeyedStore:
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table; rows without a key are left out."""
         folders = self._folders()
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets)).cast("int")
         rows = rows.select(*self.schema.fieldNames()).where(F.col(self.key).isNotNull())
         touched = [row[0] for row in rows.select(bucket).distinct().collect()]
         if not touched:
             return
         stored = self._rows([folders[b] for b in touched if b in folders])
         version = new_version(self.root)
-        merged = self.latest(stored.unionByName(rows)).withColumn(BUCKET, bucket)
-        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{version}/rows")
+        # Spark deals rows by the same hash: each task gets one bucket, and ``latest`` needs no shuffle of its own
+        dealt = stored.unionByName(rows).repartition(self.buckets, self.key)
+        self.latest(dealt).withColumn(BUCKET, bucket).write.partitionBy(BUCKET).parquet(f"{version}/rows")
         folders |= {b: f"{version}/rows/{BUCKET}={b}" for b in touched}
         listed = [(b, self.buckets, folder) for b, folder in folders.items()]
-        self.spark.createDataFrame(listed, "bucket int, buckets int, folder string").coalesce(1).write.parquet(f"{version}/folders")
+        self.spark.createDataFrame(listed, "bucket int, buckets int, folder string").coalesce(1).write.parquet(f"{version}/buckets")
         commit_version(self.spark, self.root, version)

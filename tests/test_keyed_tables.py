@@ -52,3 +52,17 @@ def test_an_upsert_rewrites_only_its_buckets(spark, odd_dir, tmp_path):
     assert len(files - set(table.read().inputFiles())) == 1
     assert table.read().where("age = 77 and year(loaded_ts) = 2031").count() == 1
     assert before.where("year(loaded_ts) = 2031").count() == 0  # an earlier frame still reads the earlier table
+
+
+def test_an_upsert_deals_rows_once(spark, odd_dir, tmp_path):
+    raw, plans = contact_rows.contacts(spark, odd_dir), []
+    table = contact_rows.contact_table(spark, str(tmp_path / "contacts"), raw.schema)
+
+    def latest(rows):
+        merged = contact_rows.current_contacts(rows)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    table.latest = latest
+    table.upsert(raw)
+    assert "REPARTITION_BY_NUM" in plans[0] and "ENSURE_REQUIREMENTS" not in plans[0]
