@@ -23,7 +23,8 @@ def unknown_to_null(df: DataFrame, columns: Sequence[str], sentinel: str = UNKNO
 def standard_value(value: Column, legal: Sequence[str]) -> Column:
     """The legal value that ``value`` spells when case and outer white space of any kind don't count, else NULL."""
     plain = F.lower(F.regexp_replace(value, r"(?U)^\s+|\s+\z", ""))
-    return F.when(plain.isin(list(legal)), plain)
+    # most values are legal as they are and need no pattern
+    return F.when(value.isin(list(legal)), value).when(plain.isin(list(legal)), plain)
 
 
 def standardised(df: DataFrame, legal: Mapping[str, Sequence[str]]) -> DataFrame:

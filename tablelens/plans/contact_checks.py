@@ -34,7 +34,8 @@ def contact_category_standardise(spark: SparkSession, data_dir: str) -> DataFram
     ``contact_category_changes`` lists every value that was replaced or rejected, with its rows.
     """
     raw = contacts(spark, data_dir)
-    counts = string_counts(raw, list(CATEGORY_VALUES)).where("value is not null")
+    # stored, so that spellings are judged once per value and not in every row
+    counts = stored(string_counts(raw, list(CATEGORY_VALUES)).where("value is not null"))
     became = F.lit(None).cast("string")
     for c, legal in CATEGORY_VALUES.items():
         became = F.when(F.col("col_name") == c, prepare.standard_value(F.col("value"), legal)).otherwise(became)
