@@ -32,9 +32,13 @@ OPTIONS = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a folder of delimited files, each starting with a header line."""
-    df.write.mode(mode).options(**OPTIONS).csv(path)
+# A file with quoted line breaks is read by one task from start to end, so files must stay small.
+FILE_ROWS = 250_000
+
+
+def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as a folder of delimited files of at most ``file_rows`` rows, each starting with a header line."""
+    df.write.mode(mode).options(**OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

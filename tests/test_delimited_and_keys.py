@@ -62,3 +62,11 @@ def test_seeded_split_is_stable_and_balanced(spark):
     assert abs(n_train - 10000) <= 3 * 20000 ** 0.5 + 1
     c = sampling.seeded_split(df, "key", 125)
     assert c.join(a, ["key", "split"]).count() < 20000
+
+
+def test_exported_files_stay_small(spark, tmp_path):
+    path = str(tmp_path / "small_files")
+    write_delimited(spark.range(10).coalesce(1), path, file_rows=3)
+    back = read_delimited(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 4
+    assert sorted(row.id for row in back.collect()) == list(range(10))
