@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import UNKNOWN
-from .classifiers import SEED, category_slots, numeric_cleaner
+from .classifiers import SEED, category_slots, in_even_parts, numeric_cleaner
 
 
 def impute_category_by_tree(df: DataFrame, target: str, features: Sequence[str], keep: Sequence[str],
@@ -25,7 +25,7 @@ def impute_category_by_tree(df: DataFrame, target: str, features: Sequence[str],
     numeric = [c for c in features if types[c] != "string"]
     categorical = [c for c in features if types[c] == "string"]
     missing = F.col(target).isNull() | (F.col(target) == sentinel)
-    known = df.where(~missing)
+    known = in_even_parts(df.where(~missing).select(*dict.fromkeys([*keep, *features, target])), keep or features).persist()
     slots = category_slots(known, categorical)
     stages = [
         numeric_cleaner(numeric),
@@ -40,6 +40,7 @@ def impute_category_by_tree(df: DataFrame, target: str, features: Sequence[str],
                                maxBins=max(32, slots), seed=SEED),
     ]
     model = Pipeline(stages=stages).fit(known)
+    known.unpersist()
     labels = model.stages[3].labels
     # every fitted stage but the label indexer, so rows with a missing target are scored too
     scored = df
