@@ -133,23 +133,19 @@ def contact_log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         "contact_id", "loaded_ts", "duration", prepare.log10_plus_one("duration").alias("log_duration"))
 
 
-def known_outcome_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current contacts whose outcome is known."""
-    return current_contacts(contacts(spark, data_dir)).where(F.col("y").isNotNull())
-
-
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(current: DataFrame) -> DataFrame:
     """Current contacts with a known outcome, each labelled 'train' or 'test' by seed and contact_id."""
-    return sampling.seeded_split(known_outcome_contacts(spark, data_dir), "contact_id", SPLIT_SEED,
-                                 TRAIN_FRACTION)
+    return sampling.seeded_split(current.where(F.col("y").isNotNull()), "contact_id", SPLIT_SEED, TRAIN_FRACTION)
 
 
-def published_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_split(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Write all labelled contacts with their side of the split, one folder per side, and return them.
 
-    A reader of one side opens that side's files only.
+    A reader of one side opens that side's files only.  ``current`` holds the current contacts, if at hand.
     """
-    return publish(train_test_split(spark, data_dir), "contacts_split", partition_by=["split"], source=data_dir)
+    if current is None:
+        current = current_contacts(contacts(spark, data_dir))
+    return publish(train_test_split(current), "contacts_split", partition_by=["split"], source=data_dir)
 
 
 def contact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

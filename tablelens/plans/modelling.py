@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import classifiers, evaluation, naive_bayes, registry, settings
-from ..sources.store import publish
+from ..sources.store import publish, stored
 from ..sources.tables import CONTACT_INPUTS, CONTACT_TARGET, read_table
 from . import contact_rows
 
@@ -62,9 +62,9 @@ def _attributes(spark: SparkSession, inputs: list[str], numeric: list[str], targ
                                        "target string")
 
 
-def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Publish the training / test split and return both tables."""
-    split = contact_rows.published_split(spark, data_dir)
+def split_tables(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish the training / test split (of the ``current`` contacts, if at hand) and return both tables."""
+    split = contact_rows.published_split(spark, data_dir, current)
     return tuple(split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
 
 
@@ -159,14 +159,15 @@ def create_scoring_view(contacts: DataFrame, model_name: str, view_name: str) ->
     return contacts.sparkSession.table(view_name)
 
 
-def score_pending(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+def score_pending(spark: SparkSession, data_dir: str, model_name: str, current: DataFrame | None = None) -> DataFrame:
     """Score current contacts whose outcome is pending with the model ``model_name`` trained on ``data_dir``.
 
-    A model that was never saved is a KeyError.
+    A model that was never saved is a KeyError.  ``current`` holds the current contacts, if at hand.
     """
     model = registry.SavedModel(spark, model_name, source=data_dir)
-    pending = contact_rows.current_contacts(contact_rows.contacts(spark, data_dir)).where(
-        F.col(CONTACT_TARGET).isNull())
+    if current is None:
+        current = contact_rows.current_contacts(contact_rows.contacts(spark, data_dir))
+    pending = current.where(F.col(CONTACT_TARGET).isNull())
     scored = model.score(pending, keep=[CASE_ID])
     out = scored.select(CASE_ID, F.lit(model.name).alias("model_name"), "predicted_value", "probability")
     return publish(out, f"pending_scores_{model.name}", source=data_dir)
@@ -174,9 +175,10 @@ def score_pending(spark: SparkSession, data_dir: str, model_name: str) -> DataFr
 
 def score_pending_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train glm_model on the contacts of ``data_dir`` and score those whose outcome is pending."""
-    train, _ = split_tables(spark, data_dir)
+    current = stored(contact_rows.current_contacts(contact_rows.contacts(spark, data_dir)))
+    train, _ = split_tables(spark, data_dir, current)
     train_named_model(spark, data_dir, "glm_model", train)
-    return score_pending(spark, data_dir, "glm_model")
+    return score_pending(spark, data_dir, "glm_model", current)
 
 
 def scored_cases(spark: SparkSession, data_dir: str) -> DataFrame:

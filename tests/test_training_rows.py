@@ -1,6 +1,7 @@
-"""How rows get to the models: in partitions of bounded size."""
+"""How rows get to the models: in partitions of bounded size, and from contacts that are at hand."""
 
 from tablelens.models.classifiers import in_even_parts
+from tablelens.plans import contact_rows
 
 
 def test_partitions_follow_the_number_of_rows(spark):
@@ -8,3 +9,9 @@ def test_partitions_follow_the_number_of_rows(spark):
     assert in_even_parts(few_files, ["id"], rows=50).rdd.getNumPartitions() == 20
     assert in_even_parts(few_files, ["id"], rows=1000).rdd.getNumPartitions() == 1
     assert in_even_parts(few_files, ["id"], rows=50).count() == 1000
+
+
+def test_split_of_contacts_at_hand(spark, small_dir):
+    current = contact_rows.current_contacts(contact_rows.contacts(spark, small_dir)).where("contact_id % 5 = 0")
+    split = contact_rows.published_split(spark, "some_contacts", current)
+    assert split.count() == current.where("y is not null").count() > 0
