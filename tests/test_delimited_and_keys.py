@@ -70,3 +70,13 @@ def test_exported_files_stay_small(spark, tmp_path):
     back = read_delimited(spark, path, spark.range(1).schema)
     assert len(back.inputFiles()) == 4
     assert sorted(row.id for row in back.collect()) == list(range(10))
+
+
+def test_large_tables_are_dealt_into_partitions_of_bounded_size(spark):
+    rows = spark.range(30_000).selectExpr("id % 10000 AS id", "id AS arrival")
+    dealt = keys.dealt_by_key(rows, "id", rows=1_000)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert sizes < 2_000
+    newest = keys.latest_per_key(dealt, "id", "arrival")
+    assert newest.rdd.getNumPartitions() == 30  # no further shuffle
+    assert newest.agg(F.count("id"), F.min("arrival")).first() == (10_000, 20_000)
