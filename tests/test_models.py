@@ -1,5 +1,6 @@
 """Model laws on the smallest tables: beat the majority class, probabilities, reload, odd values."""
 
+import dataclasses
 import math
 import os
 
@@ -197,3 +198,16 @@ def test_models_and_tables_of_two_data_folders_stay_apart(spark, small_dir, odd_
     assert sorted(r.contact_id for r in test.collect()) == before  # the earlier frame still reads its own files
     assert {r.contact_id: r.probability for r in modelling.score_test(spark, "bayes_model", test, small_dir).collect()} == scores
     assert {r.contact_id: r.probability for r in modelling.score_test(spark, "bayes_model", test).collect()} != scores
+
+
+def test_naive_bayes_looks_up_few_values_without_joins(spark):
+    # made-up values with characters that mean something in SQL text
+    odd = ["it's", "a\\b", "${spark.app.name}", "", None]
+    rows = spark.createDataFrame([(i, float(i % 7), odd[i % 5], "yes" if i % 3 else "no") for i in range(60)],
+                                 "id int, x double, word string, y string")
+    model = naive_bayes.fit(rows, ["x"], ["word"], "y")
+    unseen = rows.unionByName(spark.createDataFrame([(60, None, "new", "no")], rows.schema))
+    direct = model.transform(unseen, ["id"])
+    assert "Join" not in direct._jdf.queryExecution().optimizedPlan().toString()
+    joined = dataclasses.replace(model, few={}).transform(unseen, ["id"])
+    assert sorted(direct.collect()) == sorted(joined.collect())
