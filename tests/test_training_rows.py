@@ -1,7 +1,10 @@
 """How rows get to the models: in partitions of bounded size, and from contacts that are at hand."""
 
-from tablelens.models.classifiers import in_even_parts
-from tablelens.plans import contact_rows
+from pyspark.ml.feature import Imputer
+
+from tablelens.models import registry
+from tablelens.models.classifiers import FOREST, GLM, SVM, TREE, in_even_parts
+from tablelens.plans import contact_rows, modelling
 
 
 def test_partitions_follow_the_number_of_rows(spark):
@@ -15,3 +18,14 @@ def test_split_of_contacts_at_hand(spark, small_dir):
     current = contact_rows.current_contacts(contact_rows.contacts(spark, small_dir)).where("contact_id % 5 = 0")
     split = contact_rows.published_split(spark, "some_contacts", current)
     assert split.count() == current.where("y is not null").count() > 0
+
+
+def test_models_trained_together_are_prepared_once(spark, small_dir, monkeypatch):
+    train, _ = modelling.split_tables(spark, small_dir)
+    algorithms = {"one": TREE, "two": GLM, "three": FOREST, "four": SVM}
+    fitted, fit = [], Imputer._fit
+    monkeypatch.setattr(Imputer, "_fit", lambda self, rows: fitted.append(1) or fit(self, rows))
+    modelling.fit_and_save_all({name: {"algorithm": algorithm, "prep_auto": True, "problems": []} for name, algorithm in algorithms.items()},
+                               train, "together")
+    assert len(fitted) == 1
+    assert {name: registry.load_meta(spark, name, "together")["algorithm"] for name in algorithms} == algorithms
