@@ -28,10 +28,15 @@ def dealt_by_key(df: DataFrame, key: str, rows: int = PARTITION_ROWS) -> DataFra
     """``df`` with the rows of a ``key`` together, in partitions of about ``rows`` rows.
 
     Windows and groups over ``key`` then need no shuffle of their own.  The rows are counted first,
-    which is cheap for a stored table.  A small table is left for Spark to deal.
+    which is cheap for a stored table.  A table that fits one such partition is left for Spark to deal.
+    A larger one is dealt here even if the session has partitions enough: ahead of a shuffle of its own,
+    a window that keeps first rows sorts each piece of the input, which can hold millions of rows.
     """
-    parts = parts_for(df, rows)
-    return df.repartition(parts, key) if parts > shuffle_partitions(df.sparkSession) else df
+    n_rows = df.count()
+    if n_rows <= rows:
+        return df
+    parts = math.ceil(n_rows / rows)
+    return df.repartition(parts, key) if parts > shuffle_partitions(df.sparkSession) else df.repartition(key)
 
 
 def latest_per_key(df: DataFrame, key: str, arrival: str, prefer_present: str | None = None) -> DataFrame:

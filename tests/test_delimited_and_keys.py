@@ -80,3 +80,10 @@ def test_large_tables_are_dealt_into_partitions_of_bounded_size(spark):
     newest = keys.latest_per_key(dealt, "id", "arrival")
     assert newest.rdd.getNumPartitions() == 30  # no further shuffle
     assert newest.agg(F.count("id"), F.min("arrival")).first() == (10_000, 20_000)
+
+
+def test_rows_are_not_sorted_before_they_are_dealt_by_key(spark):
+    rows = spark.range(30_000).selectExpr("id % 10000 AS id", "id AS arrival")
+    newest = keys.latest_per_key(keys.dealt_by_key(rows, "id", rows=20_000), "id", "arrival")
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
