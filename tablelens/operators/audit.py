contact_column_profile: count ids and times as numbers instead of text

Symptom: On large tables the profile wrote intermediate data to disk, because each task holds the distinct values of all columns as text, together with two flags per value.
Evidence: Over 3.3 million contacts on 4 cores with a 2 GB heap, 245 MB were spilled; ids and times, which hardly repeat, are most of the 12 million values held, and turning times into text took much of the CPU time.
Fix: Whole numbers and timestamps are grouped as numbers, and the flags for NaN and 'unknown' are worked out after grouping. Two times that share a local clock reading when clocks go back now count as two.
Effect: at 1 GB of input CPU 961 -> 716 s, shuffle 1.58 -> 0.91 GB, spill 1.27 -> 0.82 GB, read 0.91 -> 0.91 GB, longest task 68 -> 49 s, peak JVM execution memory of a task 885 -> 839 MB; at 6 GB of input CPU 4461 -> 2876 s, shuffle 9.64 -> 5.61 GB, spill 7.48 -> 4.75 GB, read 5.48 -> 5.48 GB, longest task 76 -> 47 s, peak JVM execution memory of a task 1644 -> 1275 MB; with hot keys, at 1 GB of input CPU 972 -> 633 s, shuffle 1.58 -> 0.91 GB, spill 1.27 -> 0.82 GB, read 0.91 -> 0.91 GB, longest task 67 -> 43 s, peak JVM execution memory of a task 885 -> 839 MB.

@@ -237,28 +237,41 @@ def _profile_text(field: T.StructField) -> Column:
     return c.cast("string")
 
 
+def _profile_number(field: T.StructField) -> Column | None:
+    """A whole number that stands for a value, for types in which every value is one; None for others."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(c)
+    return c.cast("bigint") if isinstance(field.dataType, T.IntegralType) else None
+
+
 def column_profile(df: DataFrame, sentinel: str = UNKNOWN) -> DataFrame:
-    """Per-column NULL, NaN, sentinel and distinct counts for every column, from one scan."""
+    """Per-column NULL, NaN, sentinel and distinct counts for every column, from one scan.
+
+    Tasks hold the distinct values of their rows.  Ids and times are most of these, so they are kept
+    as numbers, which take less room than text.
+    """
     fields = df.schema.fields
     items = []
     for i, f in enumerate(fields):
-        is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        is_string = isinstance(f.dataType, T.StringType)
-        c = F.col(f.name)
+        number = _profile_number(f)
         items.append(F.struct(
-            F.lit(i).cast("bigint").alias("position"),
-            _profile_text(f).alias("value"),
-            (F.isnan(c) if is_double else F.lit(False)).alias("nan"),
-            ((c == sentinel) if is_string else F.lit(False)).alias("unknown"),
+            F.lit(i).alias("position"),
+            (F.lit(None).cast("bigint") if number is None else number).alias("number"),
+            (_profile_text(f) if number is None else F.lit(None).cast("string")).alias("text"),
         ))
     long = df.select(F.explode(F.array(*items)).alias("_i")).select("_i.*")
-    counts = long.groupBy("position", "value", "nan", "unknown").agg(F.count(F.lit(1)).alias("n"))
+    of_type = lambda *types: F.col("position").isin([i for i, f in enumerate(fields) if isinstance(f.dataType, types)])
+    counts = long.groupBy("position", "number", "text").agg(F.count(F.lit(1)).alias("n")).select(
+        "position", "n", (F.col("number").isNotNull() | F.col("text").isNotNull()).alias("present"),
+        (of_type(T.DoubleType, T.FloatType) & (F.col("text") == "NaN")).alias("nan"),
+        (of_type(T.StringType) & (F.col("text") == sentinel)).alias("unknown"))
     per = counts.groupBy("position").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
+        F.coalesce(F.sum(F.when(~F.col("present"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
         F.coalesce(F.sum(F.when(F.col("nan"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_nan"),
         F.coalesce(F.sum(F.when(F.col("unknown"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_unknown"),
-        F.count("value").cast("bigint").alias("n_distinct"),
+        F.count(F.when(F.col("present"), 1)).cast("bigint").alias("n_distinct"),
     )
     names = df.sparkSession.createDataFrame(
         [(i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(fields)],
