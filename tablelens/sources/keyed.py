@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,12 +46,25 @@ class KeyedStore:
     def read(self) -> DataFrame:
         return self._rows(sorted(self._folders().values()))
 
+    def _touched(self, rows: DataFrame, bucket: Column) -> set[int]:
+        """The buckets that ``rows`` fall into.
+
+        The first rows of a large batch nearly always show that these are all buckets.  Only if
+        they don't, the keys of all rows are read.
+        """
+        found, few = rows.select(bucket), 16 * self.buckets
+        first = found.take(few)
+        touched = {row[0] for row in first}
+        if len(first) < few or len(touched) == self.buckets:
+            return touched
+        return {row[0] for row in found.distinct().collect()}
+
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table; rows without a key are left out."""
         folders = self._folders()
         bucket = F.pmod(F.hash(self.key), F.lit(self.buckets)).cast("int")
         rows = rows.select(*self.schema.fieldNames()).where(F.col(self.key).isNotNull())
-        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
+        touched = self._touched(rows, bucket)
         if not touched:
             return
         stored = self._rows([folders[b] for b in touched if b in folders])

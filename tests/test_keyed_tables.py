@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tablelens.plans import contact_rows
+from tablelens.sources.keyed import KeyedStore
 from tablelens.streaming.jobs import running_table
 from tablelens.streaming.sinks import BatchAppendTable
 
@@ -66,3 +67,20 @@ def test_an_upsert_deals_rows_once(spark, odd_dir, tmp_path):
     table.latest = latest
     table.upsert(raw)
     assert "REPARTITION_BY_NUM" in plans[0] and "ENSURE_REQUIREMENTS" not in plans[0]
+
+
+def test_a_large_batch_is_read_once(spark, tmp_path):
+    table = KeyedStore(spark, str(tmp_path / "ids"), spark.createDataFrame([], "id bigint").schema, "id", lambda rows: rows.dropDuplicates(["id"]))
+    bucket = F.pmod(F.hash("id"), F.lit(table.buckets)).cast("int")
+    late = F.raise_error(F.lit("a late row was read")).cast("bigint")
+    rows = spark.range(0, 400_000, 1, 4).select(F.when(F.col("id") < 300_000, F.col("id")).otherwise(late).alias("id"))
+    assert table._touched(rows, bucket) == set(range(64))
+
+
+def test_rare_keys_behind_a_common_one_are_stored(spark, tmp_path):
+    table = KeyedStore(spark, str(tmp_path / "ids"), spark.createDataFrame([], "id bigint").schema, "id", lambda rows: rows.dropDuplicates(["id"]))
+    ids = F.when(F.col("id") < 3_000, F.lit(7)).when(F.col("id") % 2 == 0, F.col("id"))  # the others have no key
+    table.upsert(spark.range(0, 3_010, 1, 2).select(ids.cast("bigint").alias("id")))
+    table.upsert(spark.range(0).select("id"))
+    table.upsert(spark.range(1).select(F.lit(None).cast("bigint").alias("id")))
+    assert sorted(row.id for row in table.read().collect()) == [7, 3_000, 3_002, 3_004, 3_006, 3_008]
